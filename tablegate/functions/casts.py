@@ -31,7 +31,8 @@ NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,
 
 # Wall-clock date with optional time: yyyy-MM-dd[( |T)HH:mm[:ss[.f{1,6}]]], nothing around it.
 TIMESTAMP_PATTERN = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?\z"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?)?\z"
 )
 
 # An integer literal as a numeric column detour sees it: optional sign and ASCII digits.

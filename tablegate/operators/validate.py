@@ -96,13 +96,13 @@ def classify(
 
 
 def first_candidates(
-    classified: DataFrame, key: Sequence[str], order: Sequence[str]
+    classified: DataFrame, key: Sequence[str], order: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per key value of the candidate records with the position of its first candidate."""
+    """One row per key value (within ``scope``) of the candidates with the position of its first one."""
     cand = classified.filter(F.col(_CAUSE).isNull())
     for k in key:
         cand = cand.filter(F.col(k).isNotNull())
-    return cand.groupBy(*key).agg(F.min(F.struct(*order)).alias(_FIRST))
+    return cand.groupBy(*scope, *key).agg(F.min(F.struct(*order)).alias(_FIRST))
 
 
 def apply_key(
@@ -111,18 +111,20 @@ def apply_key(
     order: Sequence[str],
     *,
     stored_keys: DataFrame | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Add the unique cause: a candidate that is not the first of its key, or whose key is stored.
 
     ``order`` names the columns that give file order (compared as a struct).
     ``stored_keys`` holds the key columns of rows already in the target; they
     always win over new records.  Key tuples holding a NULL never clash.
+    ``scope`` limits the key to records sharing those columns (e.g. one file).
     """
     key = list(contract.key)
     if not key:
         return classified.withColumn(_FIRST, F.lit(None))
-    firsts = first_candidates(classified, key, order)
-    out = classified.join(firsts, key, "left")
+    firsts = first_candidates(classified, key, order, scope)
+    out = classified.join(firsts, [*scope, *key], "left")
     position = F.struct(*order)
     dup = F.col(_FIRST).isNotNull() & (position != F.col(_FIRST))
     if stored_keys is not None:
@@ -143,6 +145,7 @@ def validate(
     *,
     malformed: Column | None = None,
     stored_keys: DataFrame | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Classify records and apply the key rule.
 
@@ -153,7 +156,7 @@ def validate(
     """
     classified = classify(records, contract, malformed=malformed)
     if contract.key:
-        out = apply_key(classified, contract, order, stored_keys=stored_keys)
+        out = apply_key(classified, contract, order, stored_keys=stored_keys, scope=scope)
     else:
         out = classified.withColumn(_FIRST, F.lit(None))
     cols = [c for c in out.columns if c != _CAUSE]

@@ -6,65 +6,29 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..commerce import CONTRACTS, REGISTRY
+from ..operators.ingest import (
+    DECLARED,
+    FILE_ORDER,
+    _lookup,
+    file_statuses,
+    ingest_files,
+    ingest_files_strict,
+    ensure_targets,
+    parsed_headers,
+)
 from ..operators.ordinal import running_offsets
+from ..session import fresh_database, qualified
 from ..sources import landing as L
 from ..sources.raw import table_path
 
-FILE_ORDER = ("received_at", "file_id")
-RECORD_ORDER = ("received_at", "file_id", "record_no")
-
 
 def read_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, "landing_files"))
 
 
-def _target_lookup(values: dict[str, list[str]]) -> Column:
-    """Map literal from target table name to an array of column names."""
-    pairs = []
-    for name, cols in values.items():
-        pairs += [F.lit(name), F.array(*[F.lit(c) for c in cols])]
-    return F.create_map(*pairs)
-
-
-DECLARED = {c.name: c.columns for c in REGISTRY}
-REQUIRED = {c.name: c.required_columns for c in REGISTRY}
-
-
-def header_status(header: Column, target: Column) -> tuple[Column, Column]:
-    """(status, column_name) of a parsed header against its target's declared columns."""
-    declared = F.element_at(_target_lookup(DECLARED), target)
-    required = F.element_at(_target_lookup(REQUIRED), target)
-    repeated = F.get(F.filter(header, lambda h: F.size(F.filter(header, lambda x: x == h)) > 1), 0)
-    unknown = F.get(F.filter(header, lambda h: ~F.array_contains(declared, h)), 0)
-    missing = F.get(F.filter(required, lambda r: ~F.array_contains(header, r)), 0)
-    status = (
-        F.when(header.isNull(), F.lit("empty_file"))
-        .when(repeated.isNotNull(), F.lit("repeated_column"))
-        .when(unknown.isNotNull(), F.lit("unknown_column"))
-        .when(missing.isNotNull(), F.lit("missing_required"))
-        .otherwise(F.lit("ok"))
-    )
-    column = (
-        F.when(header.isNull(), F.lit(None).cast("string"))
-        .when(repeated.isNotNull(), repeated)
-        .when(unknown.isNotNull(), unknown)
-        .when(missing.isNotNull(), missing)
-    )
-    return status, column
-
-
-def parsed_headers(files: DataFrame) -> DataFrame:
-    """Per file: the parsed header and its check against the target (no records kept)."""
-    parsed = L.parse_bodies(files, keep=("file_id", "target_table"))
-    status, column = header_status(F.col("header"), F.col("target_table"))
-    return parsed.select("file_id", "target_table", "header", status.alias("status"), column.alias("column_name"))
-
-
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every record of every delivered body as a header-named map, flagged when it has extra fields."""
     records = L.scan_bodies(read_landing(spark, source_dir))
@@ -85,7 +49,7 @@ def header_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def align_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each file with a fitting header: where each declared column stands in the header."""
     ok = parsed_headers(read_landing(spark, source_dir)).filter(F.col("status") == "ok")
-    declared = F.element_at(_target_lookup(DECLARED), F.col("target_table"))
+    declared = F.element_at(_lookup(DECLARED), F.col("target_table"))
     exploded = ok.select("file_id", "header", F.posexplode(declared).alias("pos", "column_name"))
     header_pos = F.array_position(F.col("header"), F.col("column_name")).cast("int")
     return exploded.select(
@@ -144,25 +108,6 @@ def redelivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def file_statuses(files: DataFrame) -> DataFrame:
-    """Per delivery in processing order: ``status`` before record validation and the parsed header.
-
-    A later delivery of a file name is skipped; a zero-byte body is refused;
-    a header that does not fit is refused; other files are loaded.
-    """
-    firsts = files.groupBy("file_name").agg(F.min(F.struct(*FILE_ORDER)).alias("_first"))
-    heads = parsed_headers(files).select("file_id", "header", F.col("status").alias("header_status"))
-    joined = files.select("file_id", "file_name", "target_table", "received_at", F.length("body").alias("bytes"))
-    joined = joined.join(firsts, "file_name").join(heads, "file_id")
-    status = (
-        F.when(F.col("_first.file_id") != F.col("file_id"), F.lit("redelivery_skipped"))
-        .when(F.col("bytes") == 0, F.lit("refused_empty"))
-        .when(F.col("header_status") != "ok", F.lit("refused_header"))
-        .otherwise(F.lit("loaded"))
-    )
-    return joined.select("file_id", "file_name", "target_table", "received_at", "header", status.alias("status"))
-
-
 def first_delivery_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records of the first delivery of each file name whose header fits, with file name and target."""
     files = read_landing(spark, source_dir)
@@ -187,3 +132,34 @@ def row_ordinal(spark: SparkSession, source_dir: str) -> DataFrame:
         "target_table",
         (F.col("offset") + F.col("record_no")).cast("bigint").alias("ordinal"),
     )
+
+
+def ingest_landing_files(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Load every delivered file into its target table, file by file; one outcome row per delivery.
+
+    Accepted records are appended to the nine target tables, rejects written
+    to ``landing_rejects`` and the outcomes to ``landing_ingest_results``.
+    """
+    database = database or fresh_database(spark, "ingest_landing_files")
+    ensure_targets(spark, database)
+    result = ingest_files(spark, read_landing(spark, source_dir), database=database)
+    result.write.format("parquet").mode("append").saveAsTable(qualified(database, "landing_ingest_results"))
+    result.unpersist()
+    return spark.table(qualified(database, "landing_ingest_results"))
+
+
+def landing_reject_report(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Each rejected record of the landing-file ingest with file, record number, cause and fields."""
+    database = database or fresh_database(spark, "landing_reject_report")
+    ingest_landing_files(spark, source_dir, database).count()
+    return spark.table(qualified(database, "landing_rejects"))
+
+
+def ingest_landing_files_strict(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Load each delivered file all or nothing into its target; one outcome row per delivery."""
+    database = database or fresh_database(spark, "ingest_landing_files_strict")
+    ensure_targets(spark, database)
+    result = ingest_files_strict(spark, read_landing(spark, source_dir), database=database)
+    result.write.format("parquet").mode("append").saveAsTable(qualified(database, "landing_ingest_results"))
+    result.unpersist()
+    return spark.table(qualified(database, "landing_ingest_results"))
