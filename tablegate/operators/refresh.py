@@ -69,7 +69,7 @@ class RefreshStopped(RuntimeError):
 def _journal(spark: SparkSession, database: str | None) -> str:
     name = qualified(database, "refresh_journal")
     if not sink.table_exists(spark, database, "refresh_journal"):
-        spark.createDataFrame([], JOURNAL_SCHEMA).write.format("parquet").saveAsTable(name)
+        sink.create_table(spark, name, JOURNAL_SCHEMA, if_not_exists=True)
     return name
 
 

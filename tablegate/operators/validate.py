@@ -71,28 +71,40 @@ def classify(
     declared columns are replaced by their typed values; the original texts
     are kept in the ``raw`` map.  ``_cause`` is NULL for a candidate record.
     """
-    norm = {f.name: normalize_null(F.col(f.name)) for f in contract.fields}
-    typed = {f.name: cast_field(norm[f.name], f).cast(spark_type(f)) for f in contract.fields}
+    names = contract.columns
+    declared = set(names)
+    carried = [c for c in records.columns if c not in declared]
+    n = {c: f"__n_{i}" for i, c in enumerate(names)}
+    t = {c: f"__t_{i}" for i, c in enumerate(names)}
+    # Three projections: normalize, cast, find the cause.  Each typed value is used
+    # twice (output and cause), so Catalyst keeps the projections apart and every
+    # regular expression and cast runs once per value.
+    step = records.select(
+        *carried,
+        *[normalize_null(F.col(c)).alias(n[c]) for c in names],
+        *([raw_map(contract).alias("raw")] if keep_raw else []),
+    )
+    step = step.select(
+        "*", *[cast_field(F.col(n[f.name]), f).cast(spark_type(f)).alias(t[f.name]) for f in contract.fields]
+    )
 
     causes: list[Column] = []
     if malformed is not None:
         causes.append(F.when(malformed, _cause("data", "malformed", "extra_fields", None)))
     for f in contract.fields:
-        bad = norm[f.name].isNotNull() & typed[f.name].isNull()
+        bad = F.col(n[f.name]).isNotNull() & F.col(t[f.name]).isNull()
         causes.append(F.when(bad, _cause("data", "type", f.type, f.name)))
     for name in contract.required_columns:
-        causes.append(F.when(norm[name].isNull(), _cause("integrity", "not_null", "not_null", name)))
+        causes.append(F.when(F.col(n[name]).isNull(), _cause("integrity", "not_null", "not_null", name)))
     for chk in sorted(contract.checks, key=lambda c: c.name):
-        causes.append(F.when(violates(typed[chk.column], chk), _cause("integrity", "check", chk.name, chk.column)))
+        causes.append(F.when(violates(F.col(t[chk.column]), chk), _cause("integrity", "check", chk.name, chk.column)))
     cause = F.coalesce(*causes) if len(causes) > 1 else causes[0]
 
-    declared = set(contract.columns)
-    carried = [F.col(c) for c in records.columns if c not in declared]
-    out = [typed[f.name].alias(f.name) for f in contract.fields] + carried
+    out = [F.col(t[c]).alias(c) for c in names] + [F.col(c) for c in carried]
     if keep_raw:
-        out.append(raw_map(contract).alias("raw"))
+        out.append(F.col("raw"))
     out.append(cause.alias(_CAUSE))
-    return records.select(*out)
+    return step.select(*out)
 
 
 def first_candidates(

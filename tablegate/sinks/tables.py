@@ -37,6 +37,16 @@ def declared_schema(contract: Contract) -> T.StructType:
     return T.StructType([T.StructField(f.name, spark_type(f), True) for f in contract.fields])
 
 
+def create_table(
+    spark: SparkSession, name: str, schema: T.StructType, *, partition_by: list[str] | None = None, if_not_exists: bool = False
+) -> None:
+    """Create an empty parquet table with DDL (a catalog operation, no job)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    exists = " IF NOT EXISTS" if if_not_exists else ""
+    spark.sql(f"CREATE TABLE{exists} {name} ({cols}) USING parquet{parts}")
+
+
 def table_exists(spark: SparkSession, database: str | None, table: str) -> bool:
     name = f"{database}.{table}" if database else table
     return spark.catalog.tableExists(name)
@@ -46,7 +56,7 @@ def recreate(spark: SparkSession, contract: Contract, *, database: str | None =
     """Drop the table if present and create it empty with the declared schema."""
     name = qualified(database, table or contract.name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.createDataFrame([], declared_schema(contract)).write.format("parquet").saveAsTable(name)
+    create_table(spark, name, declared_schema(contract))
     return name
 
 
@@ -87,12 +97,7 @@ def replace_declared(
 def ensure_reject_table(spark: SparkSession, database: str | None, table: str = "rejects") -> str:
     name = qualified(database, table)
     if not table_exists(spark, database, table):
-        (
-            spark.createDataFrame([], REJECT_SCHEMA)
-            .write.format("parquet")
-            .partitionBy("table_name")
-            .saveAsTable(name)
-        )
+        create_table(spark, name, REJECT_SCHEMA, partition_by=["table_name"], if_not_exists=True)
     return name
 
 

@@ -41,11 +41,13 @@ def read_raw(spark: SparkSession, source_dir: str, target: str | Contract) -> Da
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per record position.
 
-    Copies of a record are identical, so any one of them stands for it.  The
-    deduplication is an aggregate on the position, combined map-side, so even a
-    position repeated very many times costs one partial row per task.
+    The extracts guarantee that rows sharing ``(src_file, src_row)`` are exact
+    copies, so removing whole-row duplicates keeps one row per position.  That
+    is a hash aggregate on the row (keeping the first row per position would
+    be a sort-based one), combined map-side, so even a position repeated very
+    many times costs one partial row per task before the shuffle.
     """
-    return raw.dropDuplicates(list(POSITION))
+    return raw.distinct()
 
 
 def read_records(spark: SparkSession, source_dir: str, target: str | Contract) -> DataFrame:

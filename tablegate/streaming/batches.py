@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import qualified, scratch_path
+from ..sinks.tables import create_table
 
 
 class BatchLog:
@@ -29,7 +30,7 @@ class BatchLog:
         self.columns = [f.name for f in schema.fields]
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         if not spark.catalog.tableExists(f"{database}.{name}" if database else name):
-            spark.createDataFrame([], full).write.format("parquet").partitionBy("batch_id").saveAsTable(self.name)
+            create_table(spark, self.name, full, partition_by=["batch_id"], if_not_exists=True)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
