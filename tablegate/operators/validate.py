@@ -22,7 +22,9 @@ its measured size allows.  No window puts all records of a key into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,58 @@ def raw_map(contract: Contract, source: dict[str, Column] | None = None) -> Colu
     return F.create_map(*pairs)
 
 
+@dataclass
+class _Compiled:
+    """Column expressions of one contract; they name columns only, so any frame can use them."""
+
+    normalized: list[Column]
+    raw: Column
+    typed: list[Column]
+    cause: Column
+    outputs: list[Column]
+
+
+_COMPILED: dict[tuple, _Compiled] = {}
+
+
+def _compile(contract: Contract) -> _Compiled:
+    """Build (once per contract and Spark context) the expressions of :func:`classify`.
+
+    Every literal and function in an expression is a call into the JVM when it
+    is built; a contract's expressions take thousands of them, so they are
+    reused rather than rebuilt for every load.
+    """
+    sc = SparkContext._active_spark_context
+    key = (id(sc), sc.applicationId if sc else None, contract)
+    hit = _COMPILED.get(key)
+    if hit is not None:
+        return hit
+    names = contract.columns
+    n = {c: f"__n_{i}" for i, c in enumerate(names)}
+    t = {c: f"__t_{i}" for i, c in enumerate(names)}
+    causes: list[Column] = []
+    for f in contract.fields:
+        bad = F.col(n[f.name]).isNotNull() & F.col(t[f.name]).isNull()
+        causes.append(F.when(bad, _cause("data", "type", f.type, f.name)))
+    for name in contract.required_columns:
+        causes.append(F.when(F.col(n[name]).isNull(), _cause("integrity", "not_null", "not_null", name)))
+    for chk in sorted(contract.checks, key=lambda c: c.name):
+        causes.append(F.when(violates(F.col(t[chk.column]), chk), _cause("integrity", "check", chk.name, chk.column)))
+    compiled = _Compiled(
+        normalized=[normalize_null(F.col(c)).alias(n[c]) for c in names],
+        raw=raw_map(contract).alias("raw"),
+        typed=[cast_field(F.col(n[f.name]), f).cast(spark_type(f)).alias(t[f.name]) for f in contract.fields],
+        cause=F.coalesce(*causes) if len(causes) > 1 else causes[0],
+        outputs=[F.col(t[c]).alias(c) for c in names],
+    )
+    _COMPILED[key] = compiled
+    return compiled
+
+
+def _malformed_cause() -> Column:
+    return _cause("data", "malformed", "extra_fields", None)
+
+
 def classify(
     records: DataFrame,
     contract: Contract,
@@ -70,37 +124,20 @@ def classify(
     added as NULL first) plus any carried columns, which pass through.  The
     declared columns are replaced by their typed values; the original texts
     are kept in the ``raw`` map.  ``_cause`` is NULL for a candidate record.
+
+    Three projections: normalize, cast, find the cause.  Each typed value is
+    used twice (output and cause), so Catalyst keeps the projections apart and
+    every regular expression and cast runs once per value.
     """
-    names = contract.columns
-    declared = set(names)
+    compiled = _compile(contract)
+    declared = set(contract.columns)
     carried = [c for c in records.columns if c not in declared]
-    n = {c: f"__n_{i}" for i, c in enumerate(names)}
-    t = {c: f"__t_{i}" for i, c in enumerate(names)}
-    # Three projections: normalize, cast, find the cause.  Each typed value is used
-    # twice (output and cause), so Catalyst keeps the projections apart and every
-    # regular expression and cast runs once per value.
-    step = records.select(
-        *carried,
-        *[normalize_null(F.col(c)).alias(n[c]) for c in names],
-        *([raw_map(contract).alias("raw")] if keep_raw else []),
-    )
-    step = step.select(
-        "*", *[cast_field(F.col(n[f.name]), f).cast(spark_type(f)).alias(t[f.name]) for f in contract.fields]
-    )
-
-    causes: list[Column] = []
+    step = records.select(*carried, *compiled.normalized, *([compiled.raw] if keep_raw else []))
+    step = step.select("*", *compiled.typed)
+    cause = compiled.cause
     if malformed is not None:
-        causes.append(F.when(malformed, _cause("data", "malformed", "extra_fields", None)))
-    for f in contract.fields:
-        bad = F.col(n[f.name]).isNotNull() & F.col(t[f.name]).isNull()
-        causes.append(F.when(bad, _cause("data", "type", f.type, f.name)))
-    for name in contract.required_columns:
-        causes.append(F.when(F.col(n[name]).isNull(), _cause("integrity", "not_null", "not_null", name)))
-    for chk in sorted(contract.checks, key=lambda c: c.name):
-        causes.append(F.when(violates(F.col(t[chk.column]), chk), _cause("integrity", "check", chk.name, chk.column)))
-    cause = F.coalesce(*causes) if len(causes) > 1 else causes[0]
-
-    out = [F.col(t[c]).alias(c) for c in names] + [F.col(c) for c in carried]
+        cause = F.coalesce(F.when(malformed, _malformed_cause()), cause)
+    out = compiled.outputs + [F.col(c) for c in carried]
     if keep_raw:
         out.append(F.col("raw"))
     out.append(cause.alias(_CAUSE))
