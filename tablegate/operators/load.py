@@ -2,8 +2,7 @@
 
 Both run one validation (:func:`tablegate.operators.validate.validate`) and
 persist its outcome, so the accepted write, the reject write and the counts
-share one computation.  Counts come back through ``DataFrame.observe`` on the
-writes themselves, so no extra pass over the data is needed for them.
+share one computation; the counts are one small aggregate over it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts import Contract
@@ -93,22 +92,22 @@ def load_tolerant(
     outcome = validate(records, contract, order, stored_keys=stored_keys, malformed=malformed)
     outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        acc_obs = Observation(f"accepted_{table}")
-        acc = accepted(outcome, contract).observe(acc_obs, F.count(F.lit(1)).alias("n"))
+        acc = accepted(outcome, contract)
         if mode == "replace":
             sink.replace_declared(spark, acc, contract, database=database, table=table)
         elif mode == "append":
             sink.append(acc, contract, database=database, table=table)
         else:
             raise ValueError(f"unknown mode {mode}")
-        rej_obs = Observation(f"rejected_{table}")
-        rej = reject_rows(outcome, table, order).observe(rej_obs, *_kind_counts(F.col("error_kind")))
         if reject_table:
-            sink.replace_rejects(spark, rej, database=database, table=reject_table)
-            rej_counts = rej_obs.get
-        else:
-            rej_counts = rej.agg(*_kind_counts(F.col("error_kind"))).first().asDict()
-        return _result(table, int(acc_obs.get["n"]), rej_counts)
+            sink.replace_rejects(
+                spark, reject_rows(outcome, table, order), database=database, table=reject_table, table_name=table
+            )
+        counts = outcome.agg(
+            F.count(F.when(F.col("error_kind").isNull(), 1)).alias("accepted"),
+            *_kind_counts(F.col("error_kind")),
+        ).first().asDict()
+        return _result(table, int(counts["accepted"]), counts)
     finally:
         outcome.unpersist()
 

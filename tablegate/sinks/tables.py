@@ -101,22 +101,53 @@ def ensure_reject_table(spark: SparkSession, database: str | None, table: str =
     return name
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
+
+
+def overwrite_partition(spark: SparkSession, df: DataFrame, table: str, column: str, value) -> None:
+    """Replace exactly one partition (``column = value``) of a partitioned table with ``df``.
+
+    A static partition spec overwrites that partition only, whatever the
+    session's partition overwrite mode; an empty ``df`` empties it.
+    """
+    # The rows' own session registers the view (a micro-batch frame has a session of its own).
+    session = df.sparkSession
+    columns = [f.name for f in session.table(table).schema.fields if f.name != column]
+    view = f"tablegate_rows_{uuid.uuid4().hex}"
+    df.select(*columns).createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(f"`{c}`" for c in columns)
+        session.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {_sql_literal(value)}) SELECT {cols} FROM `{view}`"
+        )
+    finally:
+        session.catalog.dropTempView(view)
+
+
 def replace_rejects(
-    spark: SparkSession, rejects: DataFrame, *, database: str | None = None, table: str = "rejects"
+    spark: SparkSession,
+    rejects: DataFrame,
+    *,
+    database: str | None = None,
+    table: str = "rejects",
+    table_name: str | None = None,
 ) -> None:
-    """Replace the reject rows of the tables present in ``rejects``, leaving other tables' rows.
+    """Write reject rows to the reject table, partitioned by ``table_name``.
 
-    The reject table is partitioned by ``table_name`` and written with dynamic
-    partition overwrite, so rerunning one table's load replaces only its rejects.
+    With ``table_name`` only that table's partition is replaced, so rerunning
+    one table's load replaces its rejects and leaves the others; without it
+    the whole reject table is replaced.
     """
     name = ensure_reject_table(spark, database, table)
     cols = [rejects[f.name].cast(f.dataType).alias(f.name) for f in REJECT_SCHEMA.fields]
-    (
-        rejects.select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name)
-    )
+    rows = rejects.select(*cols)
+    if table_name is not None:
+        overwrite_partition(spark, rows, name, "table_name", table_name)
+    else:
+        rows.write.mode("overwrite").insertInto(name)
 
 
 def clear_rejects(spark: SparkSession, table_name: str, *, database: str | None = None, table: str = "rejects") -> None:

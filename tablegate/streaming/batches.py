@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import qualified, scratch_path
-from ..sinks.tables import create_table
+from ..sinks.tables import create_table, overwrite_partition
 
 
 class BatchLog:
@@ -33,8 +33,8 @@ class BatchLog:
             create_table(spark, self.name, full, partition_by=["batch_id"], if_not_exists=True)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.name)
+        """Replace this batch's partition with ``df`` (a replayed batch overwrites itself)."""
+        overwrite_partition(self.spark, df.select(*self.columns), self.name, "batch_id", batch_id)
 
     def before(self, batch_id: int) -> DataFrame:
         """Rows written by batches earlier than ``batch_id``."""
