@@ -209,7 +209,7 @@ def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def incremental_append_strict(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Base batch loaded tolerantly, then the newer batch appended only if all of it is valid and new."""
     database = _db(spark, database, "incremental_append_strict")
-    base, new = _split(read_records(spark, source_dir, ORDERS))
+    base, new = _split(read_records(spark, source_dir, ORDERS, with_arrival=True))
     load_tolerant(spark, base, ORDERS, database=database)
     try:
         load_strict(spark, new, ORDERS, database=database)
@@ -221,7 +221,7 @@ def incremental_append_strict(spark: SparkSession, source_dir: str, database: st
 def incremental_append_tolerant(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Base batch loaded, then the newer batch appended with stored keys always winning."""
     database = _db(spark, database, "incremental_append_tolerant")
-    base, new = _split(read_records(spark, source_dir, ORDERS))
+    base, new = _split(read_records(spark, source_dir, ORDERS, with_arrival=True))
     load_tolerant(spark, base, ORDERS, database=database)
     load_tolerant(
         spark,
@@ -248,7 +248,7 @@ def table_append(spark: SparkSession, source_dir: str, database: str | None = No
     """Two validated seller batches appended to a recreated table; the sink checks nothing."""
     database = _db(spark, database, "table_append")
     sink.recreate(spark, SELLERS, database=database)
-    early, late = _split(read_records(spark, source_dir, SELLERS))
+    early, late = _split(read_records(spark, source_dir, SELLERS, with_arrival=True))
     for i, batch in enumerate((early, late), start=1):
         load_tolerant(
             spark, batch, SELLERS, database=database, mode="append", reject_table=f"rejects_batch_{i}"

@@ -146,7 +146,7 @@ def uuid_spelling_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     parts = []
     for table, column in UUID_KEYS:
-        records = read_records(spark, source_dir, table)
+        records = read_records(spark, source_dir, table, columns=[column])
         raw = normalize_null(F.col(column))
         parts.append(
             records.select(F.lit(table).alias("table_name"), raw.alias("raw"))
@@ -172,7 +172,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
         required = contract.required_columns
         if not required:
             continue
-        records = read_records(spark, source_dir, contract)
+        records = read_records(spark, source_dir, contract, columns=required)
         empty = F.array(*[F.when(normalize_null(F.col(c)).isNull(), F.lit(c)) for c in required])
         parts.append(
             records.select(*_provenance(contract.name), F.explode(F.array_compact(empty)).alias("column_name"))
@@ -185,7 +185,7 @@ def _pattern_findings(spark: SparkSession, source_dir: str, columns_by_table: li
     for table, column in columns_by_table:
         contract = CONTRACTS[table]
         check = next(c for c in contract.checks if c.column == column)
-        records = read_records(spark, source_dir, contract)
+        records = read_records(spark, source_dir, contract, columns=[column])
         value = cast_varchar(normalize_null(F.col(column)), length)
         parts.append(
             records.select(*_provenance(table), F.lit(check.name).alias("rule"), value.alias("value"))
@@ -215,7 +215,7 @@ def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores outside one to five after integer conversion."""
     contract = CONTRACTS["order_reviews"]
     check = contract.checks[0]
-    records = read_records(spark, source_dir, contract)
+    records = read_records(spark, source_dir, contract, columns=["review_score"])
     value = cast_integer(normalize_null(F.col("review_score")), "int")
     return records.select(*_provenance(contract.name), F.lit(check.name).alias("rule"), value.alias("value")).filter(
         F.col("value").isNotNull() & violates(F.col("value"), check)

@@ -50,8 +50,23 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def read_records(spark: SparkSession, source_dir: str, target: str | Contract) -> DataFrame:
-    """Distinct records of a target's raw extract with its declared columns and provenance."""
+def read_records(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | Contract,
+    *,
+    columns: list[str] | None = None,
+    with_arrival: bool = False,
+) -> DataFrame:
+    """Distinct records of a target's raw extract: the chosen columns plus position.
+
+    ``columns`` defaults to all declared columns; ``with_arrival`` adds
+    ``received_at``.  Projecting before de-duplicating keeps the scan and the
+    shuffle to the columns a job needs (copies agree on every column, so the
+    narrow rows are still one per record).
+    """
     contract = target if isinstance(target, Contract) else CONTRACTS[target]
     raw = read_raw(spark, source_dir, contract)
-    return distinct_records(raw.select(*contract.columns, *PROVENANCE))
+    cols = list(columns) if columns is not None else contract.columns
+    extra = ["received_at"] if with_arrival else []
+    return distinct_records(raw.select(*cols, *POSITION, *extra))
