@@ -122,6 +122,7 @@ def load_strict(
     order: Sequence[str] = FILE_ORDER,
     mode: str = "append",
     check_stored: bool = True,
+    malformed: Column | None = None,
 ) -> LoadResult:
     """Write all records or none: any record with a cause refuses the whole load.
 
@@ -133,7 +134,8 @@ def load_strict(
     stored = None
     if check_stored and contract.key and sink.table_exists(spark, database, table):
         stored = spark.table(f"{database}.{table}" if database else table)
-    outcome = validate(records, contract, order, stored_keys=stored).persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = validate(records, contract, order, stored_keys=stored, malformed=malformed)
+    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = outcome.agg(
             F.count(F.when(F.col("error_kind").isNull(), 1)).alias("accepted"),

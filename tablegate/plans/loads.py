@@ -22,7 +22,7 @@ from ..commerce import (
 )
 from ..contracts import Contract
 from ..operators import refresh
-from ..operators.load import LoadRefused, load_strict, load_tolerant
+from ..operators.load import LoadRefused, LoadResult, load_strict, load_tolerant
 from ..operators.profile import infer_column_types
 from ..session import fresh_database, qualified
 from ..sinks import jdbc as jdbc_sink
@@ -277,3 +277,39 @@ def table_autocreate(spark: SparkSession, source_dir: str, database: str | None
     n = table.count()
     rows = [(f.name, i, f.dataType.simpleString(), n) for i, f in enumerate(table.schema.fields, start=1)]
     return spark.createDataFrame(rows, "column_name string, position int, spark_type string, rows bigint")
+
+
+class HeaderRefused(RuntimeError):
+    """A CSV file's header does not fit the contract; nothing was loaded."""
+
+
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    contract: Contract,
+    *,
+    database: str | None = None,
+    strict: bool = True,
+) -> LoadResult:
+    """Load CSV files at ``path`` into the contract's table (recreated), all or nothing or tolerantly.
+
+    Any file whose header does not fit refuses the load.  A record with more
+    fields than its header is a ``malformed`` reject.  The strict load raises
+    :class:`~tablegate.operators.load.LoadRefused` and writes nothing when any
+    record has a cause; the tolerant load keeps the valid records.
+    """
+    from ..sources.csv_files import csv_records, read_csv_files
+
+    database = _db(spark, database, f"load_csv_{contract.name}")
+    files = read_csv_files(spark, path, contract.name)
+    records, headers = csv_records(files, contract)
+    bad = headers.filter(F.col("status") != "ok").select("file_id", "status", "column_name")
+    n_bad = bad.count()
+    if n_bad or not headers.count():
+        sample = [tuple(r) for r in bad.limit(3).collect()]
+        raise HeaderRefused(f"{contract.name}: header check failed for {n_bad} file(s), e.g. {sample}")
+    malformed = F.col("n_fields") > F.size("header")
+    if strict:
+        return load_strict(spark, records, contract, database=database, mode="replace", check_stored=False,
+                           malformed=malformed)
+    return load_tolerant(spark, records, contract, database=database, malformed=malformed)
