@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,11 +218,3 @@ def full_refresh_jdbc(
         return jdbc_sink.read_jdbc(spark, url, contract.name, properties).count()
 
     return _strict_refresh(spark, contracts, records_of, write, validate_only)
-
-
-@dataclass
-class StrictSummary:
-    rows: list[tuple]
-
-    def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, STRICT_SCHEMA)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..commerce import CONTRACTS, REGISTRY
-from ..session import fresh_database, qualified, scratch_path
+from ..session import fresh_database, scratch_path
 from ..streaming.batches import checkpoint_for
 from ..streaming.dedup import drop_redelivered, write_once
 from ..streaming.loads import LandingStreamIngest, RecordStreamLoader
-from ..sources.raw import read_raw, table_path
+from ..sources.raw import table_path
 
 _MICROS_PER_HOUR = 3_600_000_000
 

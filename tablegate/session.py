@@ -8,10 +8,8 @@ and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -29,11 +27,6 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    return parsed.path if parsed.scheme in ("file", "") else uri
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up under the warehouse if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,6 +58,3 @@ def fresh_database(spark: SparkSession, purpose: str) -> str:
 def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
-
-def is_local_path(path: str) -> bool:
-    return os.path.isabs(_local_path(path))

@@ -148,9 +148,3 @@ def replace_rejects(
         overwrite_partition(spark, rows, name, "table_name", table_name)
     else:
         rows.write.mode("overwrite").insertInto(name)
-
-
-def clear_rejects(spark: SparkSession, table_name: str, *, database: str | None = None, table: str = "rejects") -> None:
-    """Remove the reject rows of one table (a load without rejects leaves none behind)."""
-    name = ensure_reject_table(spark, database, table)
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (table_name = '{table_name}')")
