@@ -95,7 +95,7 @@ def validate(records: list[dict], contract: Contract, order=("src_file", "src_ro
                     break
         out.append([r, typed, cause])
     if contract.key:
-        seen = set()
+        first = {}
         for item in sorted(out, key=lambda it: tuple(it[0][k] for k in order)):
             r, typed, cause = item
             if cause is not None:
@@ -103,10 +103,11 @@ def validate(records: list[dict], contract: Contract, order=("src_file", "src_ro
             key = tuple(typed[k] for k in contract.key)
             if any(k is None for k in key):
                 continue
-            if key in seen:
+            if key in first:
                 item[2] = ("integrity", "unique", contract.key_rule, None)
+                item.append(first[key])
             else:
-                seen.add(key)
+                first[key] = tuple(r[k] for k in order)
     return out
 
 

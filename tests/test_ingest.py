@@ -9,7 +9,7 @@ import pytest
 from tablegate.commerce import CONTRACTS
 from tablegate.plans import landing
 
-from . import reference_rules as ref
+from . import rules_by_row as ref
 from .compare import spark_rows
 from .test_landing_scan import expected_header_status, scan
 

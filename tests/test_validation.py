@@ -13,7 +13,7 @@ from tablegate.operators.validate import validate
 from tablegate.plans import loads, raw_checks
 from tablegate.sources.raw import read_raw
 
-from . import reference_rules as ref
+from . import rules_by_row as ref
 from .compare import _norm, spark_rows
 
 
@@ -30,7 +30,7 @@ def scale_dir(request, data_root):
 def test_reject_report_matches_rules(spark, scale_dir):
     want = Counter()
     for contract in REGISTRY:
-        for r, typed, cause in _expected(spark, scale_dir, contract):
+        for r, typed, cause, *_ in _expected(spark, scale_dir, contract):
             if cause:
                 raw = {c: r[c] for c in contract.columns}
                 want[_norm((contract.name, r["src_file"], r["src_row"], *cause, raw))] += 1
@@ -43,7 +43,7 @@ def test_tolerant_load_matches_rules(spark, scale_dir, name):
     contract = CONTRACTS[name]
     want = Counter(
         _norm(tuple(typed[c] for c in contract.columns))
-        for _, typed, cause in _expected(spark, scale_dir, contract)
+        for _, typed, cause, *_ in _expected(spark, scale_dir, contract)
         if cause is None
     )
     df = loads.load_table(spark, scale_dir, contract)
@@ -67,7 +67,7 @@ def test_accepted_plus_rejected_is_distinct_records(spark, scale_dir):
 def test_key_variant_by_order(spark, data_root):
     source = str(data_root / "sf0.01")
     want = Counter()
-    for r, typed, cause in _expected(spark, source, ORDER_ITEMS_BY_ORDER):
+    for r, typed, cause, *_ in _expected(spark, source, ORDER_ITEMS_BY_ORDER):
         if cause:
             want[_norm(("order_items_by_order", r["src_file"], r["src_row"], *cause))] += 1
     got = spark_rows(
@@ -134,3 +134,27 @@ def test_stored_keys_always_win(spark):
     out = validate(df, _tiny_contract(), ("src_file", "src_row"), stored_keys=stored)
     got = {r.a: r.error_kind for r in out.collect()}
     assert got == {"a": "unique", "c": None}
+
+
+def test_key_findings_name_the_kept_record(spark, scale_dir):
+    want = Counter()
+    for table in raw_checks.SINGLE_KEY_TABLES:
+        contract = CONTRACTS[table]
+        for r, typed, cause, *first in _expected(spark, scale_dir, contract):
+            if cause and cause[1] == "unique":
+                want[_norm((table, r["src_file"], r["src_row"], typed[contract.key[0]], *first[0], cause[2]))] += 1
+    assert spark_rows(raw_checks.check_primary_key(spark, scale_dir)) == want
+
+    items = CONTRACTS["order_items"]
+    want = Counter()
+    for r, typed, cause, *first in _expected(spark, scale_dir, items):
+        if cause and cause[1] == "unique":
+            want[_norm(("order_items", r["src_file"], r["src_row"], typed["order_id"], typed["order_item_id"], *first[0], cause[2]))] += 1
+    assert spark_rows(raw_checks.check_composite_key(spark, scale_dir)) == want
+
+    pairs = CONTRACTS["product_category_name_translation"]
+    want = Counter()
+    for r, typed, cause, *first in _expected(spark, scale_dir, pairs):
+        if cause and cause[1] == "unique":
+            want[_norm((pairs.name, r["src_file"], r["src_row"], first[0][1], cause[2]))] += 1
+    assert spark_rows(raw_checks.check_unique(spark, scale_dir)) == want
