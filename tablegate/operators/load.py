@@ -112,6 +112,61 @@ def load_tolerant(
         outcome.unpersist()
 
 
+@dataclass
+class PreparedLoad:
+    """A tolerant load whose accepted rows sit in a staging table, not yet visible."""
+
+    spark: SparkSession
+    contract: Contract
+    table: str
+    database: str | None
+    outcome: DataFrame
+    staging: str
+    order: Sequence[str]
+    result: LoadResult
+
+    def commit(self, reject_table: str | None = "rejects") -> LoadResult:
+        """Swap the staging table in and replace this table's rejects."""
+        try:
+            sink.swap_in(self.spark, self.staging, self.table, database=self.database)
+            if reject_table:
+                rej = reject_rows(self.outcome, self.table, self.order)
+                sink.replace_rejects(
+                    self.spark, rej, database=self.database, table=reject_table, table_name=self.table
+                )
+            return self.result
+        finally:
+            self.outcome.unpersist()
+
+    def abandon(self) -> None:
+        self.outcome.unpersist()
+
+
+def prepare_tolerant(
+    spark: SparkSession,
+    records: DataFrame,
+    contract: Contract,
+    *,
+    database: str | None = None,
+    table: str | None = None,
+    order: Sequence[str] = FILE_ORDER,
+) -> PreparedLoad:
+    """Validate, write the accepted rows to a staging table and count outcomes; nothing visible changes."""
+    table = table or contract.name
+    outcome = validate(records, contract, order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staging = sink.write_staging(sink.declared_rows(accepted(outcome, contract), contract), table, database=database)
+        counts = outcome.agg(
+            F.count(F.when(F.col("error_kind").isNull(), 1)).alias("accepted"),
+            *_kind_counts(F.col("error_kind")),
+        ).first().asDict()
+    except Exception:
+        outcome.unpersist()
+        raise
+    return PreparedLoad(spark, contract, table, database, outcome, staging, order,
+                        _result(table, int(counts["accepted"]), counts))
+
+
 def load_strict(
     spark: SparkSession,
     records: DataFrame,

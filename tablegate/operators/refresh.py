@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ..contracts import Contract
 from ..session import qualified
 from ..sinks import jdbc as jdbc_sink
 from ..sinks import tables as sink
-from .load import LoadRefused, load_strict, load_tolerant
+from .load import LoadRefused, PreparedLoad, load_strict, prepare_tolerant
 
 RecordSource = Callable[[Contract], DataFrame]
 
@@ -80,6 +81,7 @@ def full_refresh_tolerant(
     database: str | None = None,
     run_id: str | None = None,
     reject_table: str = "rejects",
+    parallelism: int = 3,
 ) -> DataFrame:
     """Reload every table keeping valid records; returns the per-table summary of the run.
 
@@ -95,34 +97,44 @@ def full_refresh_tolerant(
         for r in spark.table(journal).filter(F.col("run_id") == run_id).select("table_name").distinct().collect()
     }
     failures = []
-    for position, contract in enumerate(contracts, start=1):
-        if contract.name in done:
-            continue
-        try:
-            result = load_tolerant(
-                spark, records_of(contract), contract, database=database, reject_table=reject_table
-            )
-        except Exception as exc:  # one table failing does not stop the refresh
-            failures.append((contract.name, exc))
-            continue
-        row = (
-            run_id,
-            contract.name,
-            position,
-            result.rows_read,
-            result.accepted,
-            result.rejected.get("type", 0),
-            result.rejected.get("not_null", 0),
-            result.rejected.get("check", 0),
-            result.rejected.get("unique", 0),
-        )
-        spark.createDataFrame([row], JOURNAL_SCHEMA).write.mode("append").insertInto(journal)
+    pending = [(pos, c) for pos, c in enumerate(contracts, start=1) if c.name not in done]
+
+    def prepare(contract: Contract) -> PreparedLoad:
+        return prepare_tolerant(spark, records_of(contract), contract, database=database)
+
+    # Tables are validated and staged concurrently (invisible work); swaps, rejects
+    # and journal rows then happen strictly in registry order.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
+        futures = [pool.submit(prepare, contract) for _, contract in pending]
+        for (position, contract), future in zip(pending, futures):
+            try:
+                result = future.result().commit(reject_table)
+            except Exception as exc:  # one table failing does not stop the refresh
+                failures.append((contract.name, exc))
+                continue
+            _journal_row(spark, journal, run_id, position, contract, result)
     summary = spark.table(journal).filter(F.col("run_id") == run_id).select(*SUMMARY_COLUMNS)
     if failures and not summary.count():
         raise failures[0][1]
     return summary
 
 
+def _journal_row(spark: SparkSession, journal: str, run_id: str, position: int, contract: Contract, result) -> None:
+    """Record a finished table of a run (one row; a restart skips recorded tables)."""
+    row = (
+        run_id,
+        contract.name,
+        position,
+        result.rows_read,
+        result.accepted,
+        result.rejected.get("type", 0),
+        result.rejected.get("not_null", 0),
+        result.rejected.get("check", 0),
+        result.rejected.get("unique", 0),
+    )
+    spark.createDataFrame([row], JOURNAL_SCHEMA).write.mode("append").insertInto(journal)
+
+
 def _strict_refresh(
     spark: SparkSession,
     contracts: Sequence[Contract],

@@ -67,31 +67,32 @@ def append(df: DataFrame, contract: Contract, *, database: str | None = None, ta
     df.select(*cols).write.format("parquet").mode("append").saveAsTable(name)
 
 
-def replace(
-    spark: SparkSession,
-    df: DataFrame,
-    table: str,
-    *,
-    database: str | None = None,
-    partition_by: list[str] | None = None,
-) -> None:
-    """Make ``df`` the whole content of ``table``: write a staging table, then swap it in."""
-    staging_name = f"{table}__staging_{uuid.uuid4().hex[:10]}"
-    staging = qualified(database, staging_name)
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
-    target = qualified(database, table)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
+def write_staging(df: DataFrame, table: str, *, database: str | None = None) -> str:
+    """Write ``df`` as a new staging table for ``table``; readers of ``table`` do not see it."""
+    staging = qualified(database, f"{table}__staging_{uuid.uuid4().hex[:10]}")
+    df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
+    return staging
+
+
+def swap_in(spark: SparkSession, staging: str, table: str, *, database: str | None = None) -> None:
+    """Make a completed staging table the table ``table`` (drop, then rename)."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified(None, table)}")
 
 
+def replace(spark: SparkSession, df: DataFrame, table: str, *, database: str | None = None) -> None:
+    """Make ``df`` the whole content of ``table``: write a staging table, then swap it in."""
+    swap_in(spark, write_staging(df, table, database=database), table, database=database)
+
+
+def declared_rows(df: DataFrame, contract: Contract) -> DataFrame:
+    return df.select(*[df[c].cast(spark_type(contract.field(c))).alias(c) for c in contract.columns])
+
+
 def replace_declared(
     spark: SparkSession, df: DataFrame, contract: Contract, *, database: str | None = None, table: str | None = None
 ) -> None:
-    cols = [df[c].cast(spark_type(contract.field(c))).alias(c) for c in contract.columns]
-    replace(spark, df.select(*cols), table or contract.name, database=database)
+    replace(spark, declared_rows(df, contract), table or contract.name, database=database)
 
 
 def ensure_reject_table(spark: SparkSession, database: str | None, table: str = "rejects") -> str:
