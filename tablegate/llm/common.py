@@ -39,7 +39,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, count: str, share:
     ``count`` names the column of ``table`` with the number of rows of each key.
     Keys with more than 1/``share`` of all rows are fewer than ``share``, so they
     are broadcast; their rows are then spread evenly over the shuffled join
-    that serves all other keys.  ``count`` is not returned.
+    that serves all other keys.  So are rows without a key, which find nothing.
+    ``count`` is not returned.
     """
     total = table.agg(F.sum(count)).first()[0] or 0
     values = [c for c in table.columns if c not in (key, count)]
@@ -47,7 +48,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, count: str, share:
     hot = table.filter(F.col(count) * share > total).select(F.col(key).alias("_hot_key"), value.alias("_hot"))
     rest = table.filter(F.col(count) * share <= total).select(F.col(key).alias("_rest_key"), value.alias("_rest"))
     marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    spread = F.when(F.col("_hot").isNull(), F.struct(F.lit(-1).alias("s"), F.col(key).alias("k"))).otherwise(
+    spread = F.when(F.col("_hot").isNull() & F.col(key).isNotNull(), F.struct(F.lit(-1).alias("s"), F.col(key).alias("k"))).otherwise(
         F.struct(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)).cast("int").alias("s"), F.lit(None).alias("k")))
     joined = marked.withColumn("_spread", spread).join(
         rest.withColumn("_spread", F.struct(F.lit(-1).alias("s"), F.col("_rest_key").alias("k"))), "_spread", "left")
