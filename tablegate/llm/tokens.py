@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A space before a character other than white space always starts a new pre-token of byte-level BPE.
 _WORD_START = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?=\s)")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -20,20 +21,35 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level BPE names each byte."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
 class _Words(dict):
-    """Ids, as little-endian 32-bit bytes, of words with a space before them."""
+    """Ids, as little-endian 32-bit bytes, of words with a space before them.
+
+    When it is full, words seen since then stay and all others make room.
+    """
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.encode_letters, self.older = encode, encode_letters, {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self.encode(word[-1])
-        else:
-            ids = self.encode(" " + word)
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isalpha():
+                ids = self.encode_letters(" " + word)
+            elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                ids = self[word[:-1]] + self.encode(word[-1])
+            else:
+                ids = self.encode(" " + word)
         self[word] = ids
         return ids
 
@@ -43,8 +59,17 @@ class WordwiseTokenizer:
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        self._encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self._words = _Words(self._encode)
+        merges, letters = tokenizer.model, str.maketrans({chr(b): c for b, c in _byte_letters().items()})
+
+        def encode(text: str) -> bytes:
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        def encode_letters(text: str) -> bytes:
+            # Letters are one pre-token, so the merges apply to them directly.
+            return array("I", [t.id for t in merges.tokenize(text.encode().decode("latin-1").translate(letters))]).tobytes()
+
+        self._encode = encode
+        self._words = _Words(lru_cache(maxsize=1024)(encode), encode_letters)
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
