@@ -81,3 +81,9 @@ class WordwiseTokenizer:
 def wordwise_tokenizer(path: str) -> WordwiseTokenizer:
     """The process's tokenizer for a vocabulary file."""
     return WordwiseTokenizer(path)
+
+
+def subwords(path: str) -> list[str]:
+    """Subwords of a vocabulary file in the order of their ids, in byte letters."""
+    ids = Tokenizer.from_file(path).get_vocab()
+    return sorted(ids, key=ids.__getitem__)
