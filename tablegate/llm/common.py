@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body's lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are computed once per row; plain projections may be merged and repeat their work."""
+    return rows.select("*", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, count: str, share: int = 256) -> DataFrame:
     """Left join of ``rows`` with ``table`` (one row per key) that no frequent key can overload.
 

@@ -16,7 +16,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.common import SPACES, read_table
+from tablegate.llm.common import SPACES, bind, once, read_table
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -32,16 +32,6 @@ RULES = {
 }
 
 
-def _bind(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body's lambdas use it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns that are computed once per row; plain projections may be merged and repeat their work."""
-    return rows.select("*", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
-
-
 def word_list(text: Column | str) -> Column:
     """Words of a text: runs of characters other than space and the ASCII controls 9 to 13."""
     inner = F.btrim(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit(SPACES))
@@ -59,21 +49,21 @@ def repeated_words(words: Column | str, window: int = WINDOW) -> Column:
 
     def repeats(hashes: Column) -> Column:
         ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = _bind(ranked, lambda r: F.sort_array(F.transform(
+        starts = bind(ranked, lambda r: F.sort_array(F.transform(
             F.filter(r, lambda x, k: ((k > 0) & (x.h == F.get(r, k - 1).h)) | F.coalesce(x.h == F.get(r, k + 1).h, F.lit(False))),
             lambda x: x.i)))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(_bind(starts, covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bind(starts, covered))
 
-    hashes = _bind(words, lambda w: F.transform(
+    hashes = bind(words, lambda w: F.transform(
         F.sequence(F.lit(1), F.size(w) - (window - 1)), lambda i: F.xxhash64(F.slice(w, i, window))))
-    return F.when(F.size(words) <= window, F.lit(0)).otherwise(_bind(hashes, repeats)).cast("long")
+    return F.when(F.size(words) <= window, F.lit(0)).otherwise(bind(hashes, repeats)).cast("long")
 
 
 def repeated_lines(text: Column | str) -> Column:
     """Number of lines with a word that equal an earlier line."""
     text = F.col(text) if isinstance(text, str) else text
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    return F.when(F.contains(text, F.lit("\n")), _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).otherwise(0).cast("long")
+    return F.when(F.contains(text, F.lit("\n")), bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).otherwise(0).cast("long")
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -81,7 +71,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     own = ("text", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in own and c != text]
     rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return _once(rows, words=word_list("text")).select(
+    return once(rows, words=word_list("text")).select(
         *kept, "text", "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -120,7 +110,7 @@ def check_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     base_failed = F.expr(f"{RULES['few_words']} or {RULES['repeated_passages']}")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     rows = measures(docs)
-    counted = _once(rows.select("doc_id", "text", "words", F.struct(*counts).alias("_c")), c=F.col("_c")).drop("_c")
+    counted = once(rows.select("doc_id", "text", "words", F.struct(*counts).alias("_c")), c=F.col("_c")).drop("_c")
     return counted.select("doc_id", "text", "words", "c.*").select(
         "doc_id", *counts,
         base_failed.alias("base_failed"), (~base_failed & verdict.isNull()).alias("kept"))
