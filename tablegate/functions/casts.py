@@ -25,9 +25,11 @@ _HEX32 = f"{_HEX4}(?:-?{_HEX4}){{7}}"
 UUID_PATTERN = rf"\A(?:{_HEX32}|\{{{_HEX32}\}})\z"
 
 # A decimal number: optional sign, digits with at most one point, optional exponent,
-# with optional surrounding spaces.  Exponents are limited to four digits so that a
-# crafted value cannot make the exact decimal arithmetic expand without bound.
-NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})? *\z"
+# with optional surrounding spaces.
+NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+EXPONENT_PATTERN = r"[eE]([+-]?)0*([0-9]*)\z"
+# No declared type keeps a digit this far from the decimal point.
+FAR_DIGITS = 50
 
 # Wall-clock date with optional time: yyyy-MM-dd[( |T)HH:mm[:ss[.f{1,6}]]], nothing around it.
 TIMESTAMP_PATTERN = (
@@ -74,8 +76,21 @@ def cast_varchar(c: Column, n: int) -> Column:
 
 
 def exact_number(c: Column, decimal_type: str) -> Column:
-    """The exact decimal value of a number text, rounded half away from zero, or NULL on overflow."""
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast(decimal_type))
+    """The exact decimal value of a number text, rounded half away from zero, or NULL on overflow.
+
+    An exponent that outweighs all digits of the text decides the value alone, so
+    that no text makes the exact arithmetic expand without bound.
+    """
+    text = F.trim(c)
+    value, zero = text.try_cast(decimal_type), F.lit(0).cast(decimal_type)
+    exponent = F.regexp_extract(text, EXPONENT_PATTERN, 2)
+    far = (F.length(exponent) > 9) | F.coalesce(exponent.try_cast("bigint") > F.length(text) + FAR_DIGITS, F.lit(False))
+    return F.when(
+        c.rlike(NUMBER_PATTERN),
+        F.when(~text.rlike("[eE]"), value)
+        .when(text.rlike(r"\A[+-]?[0.]+[eE]") | (far & (F.regexp_extract(text, EXPONENT_PATTERN, 1) == "-")), zero)
+        .when(~far, value),
+    )
 
 
 def cast_integer(c: Column, type_name: str) -> Column:

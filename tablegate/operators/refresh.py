@@ -73,6 +73,14 @@ def _journal(spark: SparkSession, database: str | None) -> str:
     return name
 
 
+class RefreshIncomplete(RuntimeError):
+    """Some tables of a tolerant refresh failed; carries the errors by table, and the summary of those that loaded."""
+
+    def __init__(self, run_id: str, failures: dict[str, Exception], summary: DataFrame):
+        super().__init__(f"run {run_id}: not loaded: " + ", ".join(f"{name} ({type(e).__name__})" for name, e in failures.items()))
+        self.run_id, self.failures, self.summary = run_id, failures, summary
+
+
 def full_refresh_tolerant(
     spark: SparkSession,
     contracts: Sequence[Contract],
@@ -87,8 +95,9 @@ def full_refresh_tolerant(
 
     Pass the ``run_id`` of a stopped run to finish it: tables already recorded
     in the journal for that run are not loaded again.  A table that fails for a
-    reason other than bad records does not stop the others; it gets no journal
-    row, so a rerun with the same ``run_id`` retries it.
+    reason other than bad records does not stop the others.  It gets no journal
+    row, so a rerun with the same ``run_id`` retries it, and after the others are
+    done :class:`RefreshIncomplete` tells of it.
     """
     run_id = run_id or uuid.uuid4().hex
     journal = _journal(spark, database)
@@ -114,8 +123,8 @@ def full_refresh_tolerant(
                 continue
             _journal_row(spark, journal, run_id, position, contract, result)
     summary = spark.table(journal).filter(F.col("run_id") == run_id).select(*SUMMARY_COLUMNS)
-    if failures and not summary.count():
-        raise failures[0][1]
+    if failures:
+        raise RefreshIncomplete(run_id, dict(failures), summary) from failures[0][1]
     return summary
 
 

@@ -15,7 +15,7 @@ TOKENS = {
 }
 HEX = "[0-9a-fA-F]{4}(?:-?[0-9a-fA-F]{4}){7}"
 UUID = re.compile(rf"{HEX}|\{{{HEX}\}}")
-NUMBER = re.compile(r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})? *")
+NUMBER = re.compile(r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *")
 STAMP = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?")
 RANGES = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}
 
@@ -43,6 +43,8 @@ def cast(v: str, f: Field):
             d = Decimal(v.strip(" "))
         except InvalidOperation:
             return None
+        if d and d.adjusted() > 20:
+            return None
         if kind == "decimal":
             p, s = f.precision_scale
             q = d.quantize(Decimal(1).scaleb(-s), rounding=ROUND_HALF_UP)

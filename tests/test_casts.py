@@ -156,3 +156,9 @@ def test_range_check(spark):
     df = spark.createDataFrame([(1,), (5,), (0,), (6,), (None,)], "v int")
     got = [r.x for r in df.select(violates(F.col("v"), chk).alias("x")).collect()]
     assert got == [False, False, True, True, False]
+
+
+def test_exponents_of_any_length(spark):
+    values = ["1e00002", "0e12345", "1e-12345", "-0.0E+99999999999999999999", "1e99999999999", "5e-99999999999999999999", "0.02e0000000000002", "1e12345"]
+    assert _apply(spark, values, lambda c: cast_integer(c, "int")) == [100, 0, 0, 0, None, 0, 2, None]
+    assert _apply(spark, values[:3], lambda c: cast_decimal(c, 8, 2)) == [Decimal("100.00"), Decimal("0.00"), Decimal("0.00")]
