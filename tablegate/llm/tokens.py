@@ -74,7 +74,7 @@ class WordwiseTokenizer:
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = text.split(" ") if _LOOSE_SPACE.search(text) is None else _WORD_START.split(text)
-        return self._encode(words[0]) + b"".join(map(self._words.__getitem__, words[1:]))
+        return (self._encode(words[0]) if words[0] else b"") + b"".join(map(self._words.__getitem__, words[1:]))
 
 
 @lru_cache(maxsize=2)
