@@ -131,19 +131,21 @@ def estimate_accuracies(patterns: dict[str, int], annotated: bool = False, round
     return dict(zip(names, bad.tolist(), strict=True)), np.stack([g[:, 1] for g in given], axis=1)
 
 
-def _train(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, buckets: int, rounds: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by full-batch gradient steps with a step size per weight."""
-    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    where, value = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
+def _train(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, buckets: int, rounds: int, batch: int = 1000) -> tuple[np.ndarray, float]:
+    """Logistic regression by gradient steps on random batches, with a step size per weight."""
+    rng = np.random.default_rng(1)
     weights, squares, bias = np.zeros(buckets), np.full(buckets, 1e-8), 0.0
     balance = np.where(target > 0.5, 0.5 / max(1e-9, target.mean()), 0.5 / max(1e-9, 1 - target.mean()))
-    for _ in range(rounds):
-        score = np.bincount(owner, weights[where] * value, len(rows)) + bias
-        error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - target) * balance / len(rows)
+    for k in range(rounds):
+        chosen = rng.permutation(len(rows))[:batch]
+        owner = np.repeat(np.arange(len(chosen)), [len(rows[r][0]) for r in chosen])
+        where, value = (np.concatenate([rows[r][part] for r in chosen]) for part in (0, 1))
+        score = np.bincount(owner, weights[where] * value, len(chosen)) + bias
+        error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - target[chosen]) * balance[chosen] / len(chosen)
         slope = np.bincount(where, error[owner] * value, buckets) + 1e-6 * weights
         squares += slope**2
         weights -= 0.3 * slope / np.sqrt(squares)
-        bias -= 0.5 * error.sum()
+        bias -= 0.5 * (1 - k / rounds) * error.sum()
     return weights.astype(np.float32), float(bias)
 
 
@@ -159,7 +161,7 @@ def _judged(docs: DataFrame, key: str, text: str, labels: DataFrame | None) -> D
 
 
 def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", text: str = "text",
-        sample_rows: int = 10_000, buckets: int = 1 << 18, rounds: int = 120) -> QualityModel:
+        sample_rows: int = 8000, buckets: int = 1 << 18, rounds: int = 200) -> QualityModel:
     """Learn from ``docs``, and from ``labels`` (doc_id, quality, toxic) if annotators judged some of them.
 
     Accuracies come from the votes on all rows.  The scorer is trained on about
