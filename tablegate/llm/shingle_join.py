@@ -184,7 +184,14 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     pairs = (buckets.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
              .join(described.alias("x"), F.col("a") == F.col("x.node")).join(described.alias("y"), F.col("b") == F.col("y.node"))
              .filter(_may_link(percent)).select("a", "b"))
-    links = checkpointed(_linked(checkpointed(pairs), docs, first, key, text, n, percent))
+    pairs = checkpointed(pairs)
+    # One pair of each set joins most copies; of the other pairs, those between components are left.
+    links = checkpointed(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), docs, first, key, text, n, percent))
+    known = checkpointed(components(links))
+    for end in ("a", "b"):
+        pairs = pairs.join(known.toDF(end, f"{end}_component"), end, "left")
+    apart = pairs.filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
+    links = checkpointed(links.union(_linked(checkpointed(apart), docs, first, key, text, n, percent)))
     known = components(links)
 
     # Buckets whose other members are still in several components.
