@@ -37,6 +37,8 @@ from tablegate.llm.components import components
 
 SKETCH_LONGS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
+# Sets above this size also have a sketch with this many classes, as they fill the small one.
+LARGE_SET, LARGE_SKETCH = 800, 8192
 # Each first-level partition is cut into PARTS, of which ALLOWED may differ.
 PARTS, ALLOWED = 2, 1
 
@@ -101,9 +103,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
-    """Parities of the number of n-grams in each of 512 classes."""
-    odd = np.bincount((grams & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+def _sketch(grams: np.ndarray, classes: int = 64 * SKETCH_LONGS) -> np.ndarray:
+    """Parities of the number of n-grams in each of the ``classes``, 64 in a number."""
+    odd = np.bincount((grams & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view("<i8")
 
 
@@ -112,24 +114,25 @@ def _set_rows(docs: DataFrame, key: str, text: str, n: int, percent: int) -> Dat
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, sketches, found = [], [], [], []
+            sizes, nodes, sketches, large, found = [], [], [], [], []
             for value in batch.column(1):
                 grams = shingles(value.as_py(), n)
                 sizes.append(len(grams))
                 nodes.append(int(_mix(grams).sum(dtype=np.uint64).astype(np.int64)) if len(grams) else None)
                 sketches.append(_sketch(grams))
+                large.append(_sketch(grams, LARGE_SKETCH).tobytes() if len(grams) > LARGE_SET else None)
                 found.append(signatures(grams, percent).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             values = np.concatenate(found) if found else np.empty(0, np.int64)
             table = np.array(sketches, np.int64).reshape(-1, SKETCH_LONGS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *map(pa.array, table.T.copy()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["id", "size", "node", *SKETCH, "signatures"])
+                 pa.array(large, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+                ["id", "size", "node", *SKETCH, "large", "signatures"])
 
     fields = "".join(f", {s} long" for s in SKETCH)
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, f"id long, size long, node long{fields}, signatures array<long>")
+        describe, f"id long, size long, node long{fields}, large binary, signatures array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -138,6 +141,24 @@ def _may_link(percent: int) -> Column:
     return differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
 
 
+def _without_distant(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) without those of large sets whose large sketches differ too much."""
+
+    @F.arrow_udf(BooleanType())
+    def near(x: pa.Array, y: pa.Array, sizes: pa.Array) -> pa.Array:
+        out = []
+        for a, b, n in zip(x, y, sizes.to_pylist(), strict=True):
+            differ = 0
+            if a.is_valid and b.is_valid:
+                differ = int(np.bitwise_count(np.frombuffer(a.as_buffer(), np.uint64) ^ np.frombuffer(b.as_buffer(), np.uint64)).sum())
+            out.append(differ * (100 + percent) <= (n or 0) * (100 - percent) or not differ)
+        return pa.array(out, pa.bool_())
+
+    large = sets.filter("large is not null").select("node", "large", "size").dropDuplicates(["node"])
+    both = pairs.join(large.toDF("a", "x", "m"), "a", "left").join(large.toDF("b", "y", "n"), "b", "left")
+    return both.filter(near("x", "y", F.col("m") + F.col("n"))).select("a", "b")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, first: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set hashes whose sets reach the threshold, compared n-gram by n-gram."""
 
@@ -184,7 +205,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     pairs = (buckets.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
              .join(described.alias("x"), F.col("a") == F.col("x.node")).join(described.alias("y"), F.col("b") == F.col("y.node"))
              .filter(_may_link(percent)).select("a", "b"))
-    pairs = checkpointed(pairs)
+    pairs = checkpointed(_without_distant(pairs, sets, percent))
     # One pair of each set joins most copies; of the other pairs, those between components are left.
     links = checkpointed(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), docs, first, key, text, n, percent))
     known = checkpointed(components(links))
@@ -202,7 +223,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     crossing = (rest.alias("x").join(rest.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") < F.col("y.node"))
                                      & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    late = _linked(checkpointed(crossing), docs, first, key, text, n, percent)
+    late = _linked(checkpointed(_without_distant(crossing, sets, percent)), docs, first, key, text, n, percent)
     final = components(links.union(late))
 
     # From set hashes back to documents; frequent sets and components are spread.
