@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 # A space before a character other than white space always starts a new pre-token of byte-level BPE.
 _WORD_START = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?=\s)")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 750_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
