@@ -240,7 +240,8 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     found = docs.select("doc_id", personal_spans("text", fit(docs), spark).alias("found"))
     base = F.filter("found", lambda s: s.by_pattern)
-    counts = [F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(base, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
