@@ -11,12 +11,11 @@ Causes are checked in this order, each with its error class:
 5. ``unique`` (integrity): the record repeats the key of an earlier candidate
    (a record with no earlier cause) or of a stored row.
 
-Steps 1-4 are one projection.  Step 5 needs the first candidate of each key.
-It is computed as ``min(order)`` per key, an aggregate that Spark combines
-map-side before the shuffle, so a hot key with millions of records sends one
-partial row per task.  The result is joined back on the key; adaptive query
-execution splits a skewed join partition and broadcasts the small side when
-its measured size allows.  No window puts all records of a key into one task.
+Steps 1-4 are one projection.  Step 5 finds the first candidate of each key as
+``min(order)``, an aggregate over narrow rows that Spark combines map-side, so
+a key with millions of records sends one partial row per task.  The full
+records then look themselves up by position and key together.  Hardly any two
+records share those, so the rows of a frequent key spread over all partitions.
 """
 
 from __future__ import annotations
@@ -170,21 +169,33 @@ def apply_key(
     ``scope`` limits the key to records sharing those columns (e.g. one file).
     """
     key = list(contract.key)
-    if not key:
-        return classified.withColumn(_FIRST, F.lit(None))
-    firsts = first_candidates(classified, key, order, scope)
-    out = classified.join(firsts, [*scope, *key], "left")
-    position = F.struct(*order)
-    dup = F.col(_FIRST).isNotNull() & (position != F.col(_FIRST))
+    winners = first_candidates(classified, key, order, scope)
     if stored_keys is not None:
-        stored = stored_keys.select(*key).dropDuplicates().withColumn("_stored", F.lit(True))
-        out = out.join(stored, key, "left")
-        dup = dup | F.col("_stored").isNotNull()
+        winners = winners.join(stored_keys.select(*key), key, "left_anti")
+    owner = F.struct(*scope, *key)
+    winners = winners.select(F.struct(F.col(_FIRST).alias("at"), owner.alias("key")).alias("_record"), F.lit(True).alias("_wins"))
+    out = classified.withColumn("_record", F.struct(F.struct(*order).alias("at"), owner.alias("key")))
+    out = out.join(winners, "_record", "left")
+    repeats = F.col("_wins").isNull()
+    for k in key:
+        repeats = repeats & F.col(k).isNotNull()
     unique = _cause("integrity", "unique", contract.key_rule or f"PK__{contract.name}", None)
-    out = out.withColumn(_CAUSE, F.coalesce(F.col(_CAUSE), F.when(dup, unique)))
-    if stored_keys is not None:
-        out = out.withColumn(_FIRST, F.when(F.col("_stored").isNull(), F.col(_FIRST))).drop("_stored")
-    return out
+    return out.withColumn(_CAUSE, F.coalesce(F.col(_CAUSE), F.when(repeats, unique))).drop("_record", "_wins")
+
+
+def repeated_keys(records: DataFrame, contract: Contract, order: Sequence[str]) -> DataFrame:
+    """Candidates that repeat an earlier one's key, with ``first_position``, the order struct of the first.
+
+    The lookup joins on the key as one struct.  Rows grouped by the key's
+    columns are not yet partitioned by that struct, so Spark shuffles both
+    sides for this join, and adaptive execution can split a frequent key.
+    """
+    key = list(contract.key)
+    classified = classify(records, contract, keep_raw=False)
+    firsts = first_candidates(classified, key, order).select(F.struct(*key).alias("_key"), _FIRST)
+    candidates = classified.filter(F.col(_CAUSE).isNull()).select(*order, *key, F.struct(*key).alias("_key"))
+    found = candidates.join(firsts, "_key").filter(F.struct(*order) != F.col(_FIRST))
+    return found.drop("_key").withColumn("rule", F.lit(contract.key_rule or f"PK__{contract.name}"))
 
 
 def validate(
@@ -199,15 +210,12 @@ def validate(
     """Classify records and apply the key rule.
 
     The result has the typed declared columns, the carried columns, ``raw``,
-    ``error_class``, ``error_kind``, ``rule``, ``column_name`` (all NULL for an
-    accepted record) and ``first_position``, the order struct of the first
-    candidate of the record's key (NULL without a key).
+    and ``error_class``, ``error_kind``, ``rule``, ``column_name`` (all NULL for
+    an accepted record).
     """
-    classified = classify(records, contract, malformed=malformed)
+    out = classify(records, contract, malformed=malformed)
     if contract.key:
-        out = apply_key(classified, contract, order, stored_keys=stored_keys, scope=scope)
-    else:
-        out = classified.withColumn(_FIRST, F.lit(None))
+        out = apply_key(out, contract, order, stored_keys=stored_keys, scope=scope)
     cols = [c for c in out.columns if c != _CAUSE]
     return out.select(*cols, *[F.col(f"{_CAUSE}.{c}").alias(c) for c in REJECT_COLUMNS])
 

@@ -22,7 +22,8 @@ from ..functions.casts import (
 )
 from ..functions.checks import violates
 from ..functions.nulls import normalize_null
-from ..sources.raw import read_raw, read_records
+from ..operators.validate import repeated_keys
+from ..sources.raw import FILE_ORDER, read_raw, read_records
 from .common import declared_values, table_outcome, union_all
 
 ORDER_COLUMNS = CONTRACTS["orders"].columns
@@ -226,7 +227,9 @@ SINGLE_KEY_TABLES = ("customers", "orders", "order_payments", "order_reviews", "
 
 
 def _unique_rejects(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return table_outcome(spark, source_dir, table).filter(F.col("error_kind") == "unique")
+    contract = CONTRACTS[table]
+    repeats = repeated_keys(read_records(spark, source_dir, contract), contract, FILE_ORDER)
+    return repeats.withColumn("table_name", F.lit(table))
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegate.commerce import CONTRACTS, ORDER_ITEMS_BY_ORDER, REGISTRY
 from tablegate.contracts import Check, Contract, Field
-from tablegate.operators.validate import validate
+from tablegate.operators.validate import repeated_keys, validate
 from tablegate.plans import loads, raw_checks
 from tablegate.sources.raw import read_raw
 
@@ -158,3 +158,29 @@ def test_key_findings_name_the_kept_record(spark, scale_dir):
         if cause and cause[1] == "unique":
             want[_norm((pairs.name, r["src_file"], r["src_row"], first[0][1], cause[2]))] += 1
     assert spark_rows(raw_checks.check_unique(spark, scale_dir)) == want
+
+
+def test_frequent_key_is_spread(spark):
+    """Most records share one key: the wide join goes by position, and the first record still wins."""
+    contract = Contract("t", (Field("k", "int", True), Field("v", "varchar(9)")), key=("k",))
+    rows = spark.range(5000).select(
+        F.when(F.col("id") % 5 < 4, F.lit("7")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.lit("x").alias("v"), F.lit("f").alias("src_file"), F.col("id").alias("src_row"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = validate(rows, contract, ("src_file", "src_row"))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        assert joins and all("_record#" in line and " [k#" not in line for line in joins), joins
+        kept = out.filter("error_kind is null")
+        assert kept.filter("k = 7").select("src_row").collect() == [(0,)]
+        assert kept.count() == 1001
+        repeats = repeated_keys(rows, contract, ("src_file", "src_row"))
+        assert repeats.count() == 3999
+        assert repeats.select("first_position.src_row").distinct().collect() == [(0,)]
+        stored = spark.createDataFrame([(7,), (4,)], "k int")
+        late = validate(rows, contract, ("src_file", "src_row"), stored_keys=stored)
+        assert late.filter("error_kind is null").count() == 999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
