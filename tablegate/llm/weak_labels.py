@@ -3,8 +3,10 @@
 Overlapping heuristic labellers vote on every document: whether its text is
 poor, and whether it is abusive.  For each question, expectation maximisation over the counts of all vote patterns estimates how accurate each
 labeller is and how likely each pattern's documents are to be bad.  Annotators
-who judged some documents count as one more labeller.  These posterior labels
-train a linear scorer on hashed features, which then judges every document.
+who judged some documents count as one more labeller, and the words and word
+starts that mark the texts they found abusive, in any language, vote as well.
+These posterior labels train a linear scorer on hashed features, which then
+judges every document.
 
 Defined cases: a null or empty text scores 1 (bad) and is not kept; equal texts
 score alike; an empty table trains nothing and gives no rows.
@@ -20,11 +22,12 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablegate.llm.common import read_table
+from tablegate.llm.common import read_table, stored
 
 # Words that insult a person.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -40,8 +43,13 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PUNCTUATION = b".,;:!?\"'()"
 # A document is bad if it is poor or abusive; each question has labellers of its own.
 LABELLERS = ("symbols", "bars", "exclamations", "capitals", "monotony", "stutter", "copied_lines", "prose",
-             "names", "judgements", "several_insults")
-QUESTIONS = {"poor": slice(0, 8), "abusive": slice(8, 11)}
+             "names", "judgements", "several_insults", "learned_word", "several_learned_words")
+QUESTIONS = {"poor": slice(0, 8), "abusive": slice(8, 13)}
+# The last labellers use learned words.  A judged text must not vote by what was learned from itself, so they
+# vote as for a text that nobody judged, for one judged abusive and for one judged harmless.
+LEARNED, UNJUDGED, ABUSIVE, HARMLESS = 2, 0, 1, 2
+START_LENGTHS = (5, 6, 7, 8)
+VOTE_WEIGHT = 4.0
 _INSULTS = frozenset(w.encode() for w in INSULTS)
 _NAMES = frozenset((b"clown", b"idiot", b"loser", b"moron", b"scum", b"trash"))
 _FUNCTION_WORDS = frozenset(w.encode() for w in FUNCTION_WORDS)
@@ -56,6 +64,35 @@ class QualityModel:
     bias: float
     # Labeller name to (share of bad documents, share of good documents) that it votes against.
     accuracies: dict[str, tuple[float, float]]
+    abusive: AbusiveWords
+
+
+class AbusiveWords:
+    """Words and word starts that mark abusive texts.
+
+    ``terms`` has for each one whether it does so in a text that nobody judged,
+    and whether the other texts still show it if one text judged abusive, or
+    one judged harmless, that has it is left out.
+    """
+
+    def __init__(self, terms: dict[str, tuple[bool, bool, bool]]):
+        self.terms = terms
+        self.heads = frozenset(t.encode()[:4] for t in terms) | frozenset(t[:-1].encode()[:4] for t in terms if t[-1:] == "-")
+
+    def votes(self, distinct: set[bytes]) -> list[list[int]]:
+        """Votes of the labellers that use learned words, for each of the three cases."""
+        found = [0, 0, 0]
+        if self.terms:
+            for word in {w for x in distinct if (w := x.strip(PUNCTUATION))[:4] in self.heads}:
+                known = [self.terms[t] for t in _terms(word) if t in self.terms]
+                found = [n + any(k[case] for k in known) for case, n in enumerate(found)]
+        return [[int(n > 0), int(n > 1)] for n in found]
+
+
+def _terms(word: bytes) -> list[str]:
+    """A word and its starts, which inflected and compound words share."""
+    letters = word.decode("utf-8", "replace")
+    return [letters, *[letters[:n] + "-" for n in START_LENGTHS if len(letters) >= n]]
 
 
 def _votes(data: bytes, words: list[bytes], distinct: set[bytes]) -> list[int]:
@@ -81,28 +118,83 @@ def _votes(data: bytes, words: list[bytes], distinct: set[bytes]) -> list[int]:
     ]
 
 
-def _read(text: str | None) -> tuple[bytes, list[bytes], set[bytes], list[int]]:
+def _read(text: str | None, abusive: AbusiveWords) -> tuple[list[bytes], set[bytes], list[int], list[list[int]]]:
+    """Words, distinct words, and the votes without and with learned words, the latter for each of the three cases."""
     data = (text or "").encode("utf-8", "replace")
     words = data.lower().split()
     distinct = set(words)
-    return data, words, distinct, _votes(data, words, distinct)
+    return words, distinct, _votes(data, words, distinct), abusive.votes(distinct)
 
 
 def _features(distinct: set[bytes], votes: list[int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed buckets and values: a unit vector of the words and word starts, and one entry for each vote."""
+    """Hashed buckets and values: a unit vector of the words and word starts, and one heavier entry for each vote."""
     # Words, and their starts, which inflected and compound words share.
     parts = distinct | {w[:4] + b"-" for w in distinct} | {w[:6] + b"-" for w in distinct}
     words = np.fromiter(map(zlib.crc32, parts), np.int64, len(parts)) % buckets
     cast = [zlib.crc32(f"{name}={v}".encode()) % buckets for name, v in zip(LABELLERS, votes, strict=True) if v]
-    values = np.full(len(words) + len(cast), 1.0, np.float32)
+    # A few votes must outweigh hundreds of words.
+    values = np.full(len(words) + len(cast), VOTE_WEIGHT, np.float32)
     values[: len(words)] = 1 / np.sqrt(max(1, len(words)))
     return np.concatenate([words, np.array(cast, np.int64)]), values
 
 
-@F.arrow_udf(StringType())
-def vote_pattern(text: pa.Array) -> pa.Array:
-    """The labellers' votes as text, one character each: - against, + for, 0 no opinion."""
-    return pa.array(["".join("0-+"[v] for v in _read(t)[3]) for t in text.to_pylist()], pa.string())
+def _spelled(votes: list[int]) -> str:
+    """Votes as text, one character each: - against, + for, 0 no opinion."""
+    return "".join("0-+"[v] for v in votes)
+
+
+def vote_pattern(text: Column | str, abusive: Broadcast) -> Column:
+    """The labellers' votes as text; those by learned words follow three times, once for each case."""
+
+    @F.arrow_udf(StringType())
+    def cast(texts: pa.Array) -> pa.Array:
+        read = (_read(t, abusive.value) for t in texts.to_pylist())
+        return pa.array([_spelled(sum(learned, votes)) for _, _, votes, learned in read], pa.string())
+
+    return cast(text)
+
+
+def learn_abusive_words(docs: DataFrame, labels: DataFrame | None, key: str = "doc_id", text: str = "text", rows_at_once: int = 1000) -> AbusiveWords:
+    """Words and word starts found almost only in texts that annotators judged abusive, too often for chance.
+
+    Copies of a text count once.  Chance is judged by the number of words
+    tried, so larger corpora need more evidence for a word, and have it.
+    """
+    if labels is None:
+        return AbusiveWords({})
+    judged = _judged(docs, key, text, labels).select("text", F.substring("judged", 2, 1).alias("said")).filter("said <> '0' and text <> ''")
+    judged = judged.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "said"]).select("text", "said")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows_at_once):
+                part = batch.slice(at, rows_at_once)
+                seen: dict[str, Counter[str]] = {"-": Counter(), "+": Counter()}
+                for t, said in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    words = {w.strip(PUNCTUATION) for w in t.encode("utf-8", "replace").lower().split()}
+                    # The empty word counts the texts.
+                    seen[said].update({"", *(x for w in words for x in _terms(w))})
+                terms = list(seen["-"] | seen["+"])
+                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *[pa.array([seen[s][x] for x in terms], pa.int64()) for s in "-+"]], ["term", "bad", "good"])
+
+    counted = judged.mapInArrow(count, "term string, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    counted = stored(counted, "judged_words")
+    texts = counted.filter("term = ''").first()
+    if texts is None or not texts.bad or not texts.good:
+        return AbusiveWords({})
+    share = texts.bad / (texts.bad + texts.good)
+    tried = counted.filter("bad + good > 2").count()
+
+    def marks(bad: Column, good: Column) -> Column:
+        part = bad / (bad + good)
+        # Bound on the probability that so many of a word's texts are abusive by chance.
+        surprise = bad * F.log(part / share) + F.when(good > 0, good * F.log((1 - part) / (1 - share))).otherwise(0.0)
+        return F.coalesce((bad > 0) & (part > max(share, 0.8)) & (surprise > float(np.log(max(2, tried)))), F.lit(False))
+
+    bad, good = F.col("bad"), F.col("good")
+    cases = [marks(bad, good), marks(F.greatest(bad - 1, F.lit(0)), good), marks(bad, F.greatest(good - 1, F.lit(0)))]
+    found = counted.filter("term <> '' and bad > 2").select("term", *[c.alias(f"case{k}") for k, c in enumerate(cases)]).filter("case0 or case2")
+    return AbusiveWords({r[0]: tuple(r[1:]) for r in found.collect()})
 
 
 def estimate_accuracies(patterns: dict[str, int], annotated: bool = False, rounds: int = 50) -> tuple[dict[str, float], np.ndarray]:
@@ -167,10 +259,16 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", t
     Accuracies come from the votes on all rows.  The scorer is trained on about
     ``sample_rows`` rows, taken from the judged ones if there are any.
     """
-    votes = docs.select(F.col(key), vote_pattern(text).alias("text"))
-    counted = {(r.text, r.judged): r["count"] for r in _judged(votes, key, "text", labels).groupBy("text", "judged").count().collect()}
+    abusive = learn_abusive_words(docs, labels, key, text)
+    shared = docs.sparkSession.sparkContext.broadcast(abusive)
+    votes = docs.select(F.col(key), vote_pattern(text, shared).alias("text"))
+    case = F.when(F.col("judged").endswith("-"), ABUSIVE).when(F.col("judged").endswith("+"), HARMLESS).otherwise(UNJUDGED)
+    plain = len(LABELLERS) - LEARNED
+    pattern = F.concat(F.substring("text", 1, plain), F.substring(F.col("text"), plain + 1 + LEARNED * case, F.lit(LEARNED)))
+    patterns = _judged(votes, key, "text", labels).select(pattern.alias("text"), "judged")
+    counted = {(r.text, r.judged): r["count"] for r in patterns.groupBy("text", "judged").count().collect()}
     if not counted:
-        return QualityModel(np.zeros(buckets, np.float32), 0.0, {})
+        return QualityModel(np.zeros(buckets, np.float32), 0.0, {}, abusive)
     good: dict[tuple[str, str], float] = dict.fromkeys(counted, 1.0)
     shares = []
     for question, part in enumerate(QUESTIONS.values()):
@@ -190,34 +288,35 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", t
         for batch in batches:
             out = []
             for t, said in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                _, _, distinct, votes = _read(t)
+                _, distinct, votes, learned = _read(t, shared.value)
+                votes = votes + learned[{"-": ABUSIVE, "+": HARMLESS, "0": UNJUDGED}[said[1]]]
                 where, value = _features(distinct, votes, buckets)
-                out.append(("".join("0-+"[v] for v in votes), said, where.astype("<i4").tobytes(), value.tobytes()))
+                out.append((_spelled(votes), said, where.astype("<i4").tobytes(), value.tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["p", "said", "at", "value"])
 
     rows = sample.mapInArrow(hashed, "p string, said string, at binary, value binary").limit(2 * sample_rows).collect()
     if not rows:
-        return QualityModel(np.zeros(buckets, np.float32), 0.0, {})
+        return QualityModel(np.zeros(buckets, np.float32), 0.0, {}, abusive)
     features = [(np.frombuffer(r.at, "<i4"), np.frombuffer(r.value, np.float32)) for r in rows]
     weights, bias = _train(features, np.array([1 - good[r.p, r.said] for r in rows]), buckets, rounds)
-    return QualityModel(weights, bias, {n: (float(b), float(g)) for n, (b, g) in zip(LABELLERS, shares, strict=True)})
+    return QualityModel(weights, bias, {n: (float(b), float(g)) for n, (b, g) in zip(LABELLERS, shares, strict=True)}, abusive)
 
 
 def badness(text: Column | str, model: QualityModel, spark: SparkSession) -> Column:
     """Probability, by the fitted scorer, that a text is bad."""
-    shared = spark.sparkContext.broadcast((model.weights, model.bias))
+    shared = spark.sparkContext.broadcast((model.weights, model.bias, model.abusive))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        weights, bias = shared.value
+        weights, bias, abusive = shared.value
         out = []
         for t in texts.to_pylist():
-            _, words, distinct, votes = _read(t)
+            words, distinct, votes, learned = _read(t, abusive)
             if not words:
                 out.append(1.0)
                 continue
-            where, value = _features(distinct, votes, len(weights))
+            where, value = _features(distinct, votes + learned[UNJUDGED], len(weights))
             out.append(float(1 / (1 + np.exp(-np.clip(weights[where] @ value + bias, -40, 40)))))
         return pa.array(out, pa.float64())
 

@@ -211,3 +211,18 @@ def test_weak_labels_separate_good_from_bad(spark, no_docs):
     rows = spark.createDataFrame([*good, *bad, (300, None), (301, "")], "doc_id long, text string")
     assert {r.doc_id for r in weak_labels.keep_good(rows).collect()} == {i for i, _ in good}
     assert weak_labels.keep_good(no_docs).count() == 0
+
+
+def test_abusive_words_of_any_language_are_learned(spark):
+    # Insults made up for the test; they share a start, as inflected words do.
+    insults = [f"žorvak{end}" for end in ("a", "em", "ich", "ova")]
+    abuse = lambda k: f"{prose(k, 150)} {insults[k % 4]} {prose(k + 900, 150)} {insults[(k + 1) % 4]}."
+    good = [(k, prose(k, 300)) for k in range(200)]
+    bad = [(1000 + k, abuse(1000 + k)) for k in range(40)]
+    docs = spark.createDataFrame([*good, *bad], "doc_id long, text string")
+    # Every other document was judged.
+    labels = spark.createDataFrame([(i, 1, int(i >= 1000)) for i, _ in docs.collect() if i % 2], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in weak_labels.keep_good(docs, labels).collect()} == {i for i, _ in good}
+    # Copies of one text teach nothing.
+    copies = spark.createDataFrame([*good, *((1000 + k, abuse(7)) for k in range(40))], "doc_id long, text string")
+    assert not weak_labels.learn_abusive_words(copies, labels).terms
