@@ -113,6 +113,13 @@ def test_language_model_baseline_and_probabilities(docs, texts, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_rare_pairs_count_when_a_word_goes_on(docs, monkeypatch):
+    words = language_model.count_words(docs).cache()
+    every = language_model.fit(docs, words, tokenizer_file()).turn
+    monkeypatch.setattr(language_model, "PAIRS", 3)
+    assert np.array_equal(language_model.fit(docs, words, tokenizer_file()).turn, every)
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, 5, 40)
