@@ -39,8 +39,8 @@ def mask(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return pack_texts(docs)
+    """Tokenize the documents and give every piece, with its token ids, its place in a training sequence."""
+    return pack_texts(docs, with_ids=True)
 
 
 STAGES = [

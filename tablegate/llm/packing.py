@@ -150,9 +150,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.unhex(joined).alias("_ids")).select("sequence_id", numbers("_ids").alias("input_ids"))
 
 
-def pack_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Pieces of all ``docs`` with their places in as few sequences as best-two-fit finds."""
-    return pack(checkpointed(token_pieces(docs, path or tokenizer_file())))
+def pack_texts(docs: DataFrame, path: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Pieces of all ``docs``, if asked for with their token ``ids``, and their places in as few sequences as best-two-fit finds."""
+    return pack(checkpointed(token_pieces(docs, path or tokenizer_file(), with_ids=with_ids)))
 
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablegate.llm import (attention, fingerprints, language_model, packing, personal_data, piece_codec, quality_rules, shards,
                            shingle_join, tagger, weak_labels)
 from tablegate.llm.sentencepiece_model import UNIGRAM, parse_model
@@ -56,6 +57,14 @@ def test_packed_sequences_hold_the_tokens_of_their_pieces(docs):
     assert {r.sequence_id: len(r.input_ids) for r in packing.sequences(packed).collect()} == sizes
 
 
+def test_the_corpus_pipeline_returns_the_tokens(spark, docs, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    for i in (3, 40, 50):
+        ids = b"".join(r.ids for r in sorted((r for r in packed if r.doc_id == i), key=lambda r: r.piece))
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(dict(texts)[i] or "", add_special_tokens=False).ids, 2]
+
+
 def test_piece_codec_equals_the_sentencepiece_library(docs, no_docs):
     path = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
