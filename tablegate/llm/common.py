@@ -35,6 +35,22 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def draw_number(key: str, text: str) -> Column:
+    """Number by which rows are drawn at random: only repeated rows share it; texts without a word have none."""
+    return F.when(F.col(text).rlike(r"\S"), F.xxhash64(F.col(key), F.col(text)))
+
+
+def drawn(docs: DataFrame, n: int, key: str, text: str, numbers: DataFrame | None = None) -> DataFrame:
+    """Key and text of ``n`` rows drawn at random, the same ones on every run; repeated rows count once.
+
+    ``numbers`` has the draw numbers to choose from, if not those of all ``docs``.
+    """
+    numbers = docs.select(draw_number(key, text)) if numbers is None else numbers
+    chosen = numbers.toDF("_draw").filter("_draw is not null").distinct().orderBy("_draw").limit(n)
+    rows = docs.select(key, text, draw_number(key, text).alias("_draw")).join(F.broadcast(chosen), "_draw")
+    return rows.dropDuplicates(["_draw"]).drop("_draw")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body's lambdas use it."""
     return F.transform(F.array(value), body)[0]

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablegate.llm.common import read_table, stored
+from tablegate.llm.common import draw_number, drawn, read_table, stored
 
 # Words that insult a person.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -256,8 +256,8 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", t
         sample_rows: int = 8000, buckets: int = 1 << 18, rounds: int = 200) -> QualityModel:
     """Learn from ``docs``, and from ``labels`` (doc_id, quality, toxic) if annotators judged some of them.
 
-    Accuracies come from the votes on all rows.  The scorer is trained on about
-    ``sample_rows`` rows, taken from the judged ones if there are any.
+    Accuracies come from the votes on all rows.  The scorer is trained on
+    ``sample_rows`` rows, drawn from the judged ones if there are any.
     """
     abusive = learn_abusive_words(docs, labels, key, text)
     shared = docs.sparkSession.sparkContext.broadcast(abusive)
@@ -279,9 +279,9 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", t
         shares.extend(learned[:-1])
         good = {(p, said): g * (1 - posterior[p[part] + said[question]]) for (p, said), g in good.items()}
     judged = sum(n for (_, said), n in counted.items() if said != "00")
-    keep = min(1.0, sample_rows / (judged or sum(counted.values())))
-    chosen = docs.filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(keep * 1_000_000) + 1)
-    sample = _judged(chosen, key, text, labels)
+    numbers = _judged(docs.select(key, draw_number(key, text).alias("text")), key, "text", labels)
+    numbers = numbers.filter("judged <> '00'") if judged else numbers
+    sample = _judged(drawn(docs, sample_rows, key, text, numbers.select("text")), key, text, labels)
     sample = sample.filter("judged <> '00'") if judged else sample
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +295,8 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", t
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["p", "said", "at", "value"])
 
-    rows = sample.mapInArrow(hashed, "p string, said string, at binary, value binary").limit(2 * sample_rows).collect()
+    rows = sample.mapInArrow(hashed, "p string, said string, at binary, value binary").collect()
+    rows.sort()
     if not rows:
         return QualityModel(np.zeros(buckets, np.float32), 0.0, {}, abusive)
     features = [(np.frombuffer(r.at, "<i4"), np.frombuffer(r.value, np.float32)) for r in rows]

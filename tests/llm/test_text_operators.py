@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tablegate.llm import (attention, fingerprints, language_model, packing, personal_data, piece_codec, quality_rules, shards,
                            shingle_join, tagger, weak_labels)
+from tablegate.llm.common import drawn
 from tablegate.llm.sentencepiece_model import UNIGRAM, parse_model
 from tablegate.llm.tokens import tokenizer_file
 from tests.llm.conftest import prose
@@ -229,6 +230,15 @@ def test_weak_labels_separate_good_from_bad(spark, no_docs):
     assert weak_labels.keep_good(no_docs).count() == 0
 
 
+def test_copies_and_empty_texts_do_not_fill_a_sample(spark):
+    rows = [(k, prose(k, 30)) for k in range(300)] + [(1000 + k, prose(7, 30)) for k in range(150)] + [(2000 + k, None) for k in range(150)]
+    rows += [(3000, prose(8, 30))] * 150
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sample = Counter(r.text for r in drawn(docs, 100, "doc_id", "text").collect())
+    assert sum(sample.values()) == 100 and None not in sample and len(sample) > 50
+    assert drawn(docs.filter("text is null"), 100, "doc_id", "text").count() == 0
+
+
 def test_abusive_words_of_any_language_are_learned(spark):
     # Insults made up for the test; they share a start, as inflected words do.
     insults = [f"žorvak{end}" for end in ("a", "em", "ich", "ova")]
