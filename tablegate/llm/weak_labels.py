@@ -77,15 +77,15 @@ class AbusiveWords:
 
     def __init__(self, terms: dict[str, tuple[bool, bool, bool]]):
         self.terms = terms
-        self.heads = frozenset(t.encode()[:4] for t in terms) | frozenset(t[:-1].encode()[:4] for t in terms if t[-1:] == "-")
+        self.heads = frozenset(t.encode()[:5] for t in terms)
 
     def votes(self, distinct: set[bytes]) -> list[list[int]]:
         """Votes of the labellers that use learned words, for each of the three cases."""
         found = [0, 0, 0]
         if self.terms:
-            for word in {w for x in distinct if (w := x.strip(PUNCTUATION))[:4] in self.heads}:
-                known = [self.terms[t] for t in _terms(word) if t in self.terms]
-                found = [n + any(k[case] for k in known) for case, n in enumerate(found)]
+            for word in {w for x in distinct if (w := x.strip(PUNCTUATION))[:5] in self.heads}:
+                if known := [self.terms[t] for t in _terms(word) if t in self.terms]:
+                    found = [n + any(k[case] for k in known) for case, n in enumerate(found)]
         return [[int(n > 0), int(n > 1)] for n in found]
 
 
