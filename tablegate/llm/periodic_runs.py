@@ -32,6 +32,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from tablegate.llm.common import text_slices
+
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 # A prime with roots of unity for every transform up to 2^20 places, and a generator of its numbers.
 PRIME, GENERATOR = 7 * 2**20 + 1, 3
@@ -40,6 +42,8 @@ RADIX = 128
 LARGEST_BLOCK = 1 << 16
 # Words whose transforms are held at once; so few stay in a core's cache.
 SLICE_WORDS = 1 << 14
+# Texts that are searched together.
+SLICE_BYTES = 4 << 20
 RUNS = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()}))
 
 
@@ -188,7 +192,7 @@ def collapse_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("runs", ArrayType(run))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, at, SLICE_BYTES):
             numbers = count()
             ids_of = _Numbers(numbers)
             texts = batch.column(at).cast(pa.binary()).to_pylist()
