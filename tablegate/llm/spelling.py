@@ -10,8 +10,10 @@ pivot in the other's prefix.
 
 Pivots are looked up with their positions: the edit lies behind the first pivot,
 so that all letters up to it agree, or before the second, so that all letters
-from it on agree.  The lengths differ by one at most.  Only words that share such
-a part are compared.
+from it on agree.  On the side with the edit, it lies within the next few letters
+or beyond them, and the other ones agree too.  So only words that share all but a
+few letters on one side of a pivot are compared, and a common pair of letters
+brings no large group of words together.
 
 Defined cases: words shorter than four letters have too few pairs and are refused as
 a limit; null and empty texts have no words; repeated rows count again; a word
@@ -34,6 +36,8 @@ from tablegate.llm.common import checkpointed, stored
 # Latin letters, as far as one UTF-8 byte pair per letter goes.
 LETTERS = "A-Za-zÀ-ÿ"
 LEAST_PAIRS = 3
+# An edit lies within so many letters from a pivot or farther away.
+SPAN = 4
 
 
 def word_counts(docs: DataFrame, text: str = "text", least_length: int = 7, least_count: int = 2) -> DataFrame:
@@ -65,6 +69,17 @@ def prefix_and_pivots(ranks: Sequence[int], costs: Sequence[int]) -> tuple[list[
     return prefix, last, best[1], best[2]
 
 
+def agreeing(side: str, word: str, place: int, shifts: tuple[int, ...]) -> Iterator[int]:
+    """Numbers for the letters that a near word has too, if all up to the pair at ``place`` agree.
+
+    First for an edit beyond the next letters, then for one among them, which may
+    shift the letters behind by one.
+    """
+    head, rest = word[: place + 2], word[place + 2 :]
+    for letters in (head + rest[:SPAN], *(f"{head} {rest[SPAN + shift :]}" for shift in shifts)):
+        yield xxhash.xxh3_64_intdigest(side + letters) - (1 << 63)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct ``word`` values that are one edit apart."""
     pairs = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substring("word", k, 2))).alias("pair"))
@@ -72,21 +87,17 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = sorted((r["count"], r.pair) for r in pairs.groupBy("pair").count().collect())
     shared = words.sparkSession.sparkContext.broadcast({pair: (rank, count) for rank, (count, pair) in enumerate(counts)})
 
-    def number(side: str, length: int, letters: str) -> int:
-        return xxhash.xxh3_64_intdigest(f"{side}{length}{letters}") - (1 << 63)
-
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             lasts, own, others = [], [], []
             for word in batch.column(0).to_pylist():
-                size = len(word)
-                ranks, costs = zip(*[known[word[k : k + 2]] for k in range(size - 1)], strict=True)
+                ranks, costs = zip(*[known[word[k : k + 2]] for k in range(len(word) - 1)], strict=True)
                 prefix, last, first, second = prefix_and_pivots(ranks, costs)
+                back, end = word[::-1], len(word) - 2
                 lasts.append(last)
-                own.append([number(*part) for length in (size - 1, size, size + 1)
-                            for part in (("<", length, word[: first + 2]), (">", length, word[second:]))])
-                others.append([number(*part) for place in prefix for part in (("<", size, word[: place + 2]), (">", size, word[place:]))])
+                own.append([*agreeing("<", word, first, (-1, 0, 1)), *agreeing(">", back, end - second, (-1, 0, 1))])
+                others.append([n for k in prefix for n in (*agreeing("<", word, k, (0,)), *agreeing(">", back, end - k, (0,)))])
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lasts, pa.int32()), pa.array(own, lists), pa.array(others, lists)],
                                              ["word", "last", "pivots", "prefix"])
