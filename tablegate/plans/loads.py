@@ -27,6 +27,7 @@ from ..operators.profile import infer_column_types
 from ..session import fresh_database, qualified
 from ..sinks import jdbc as jdbc_sink
 from ..sinks import tables as sink
+from ..sources.csv_files import csv_records
 from ..sources.raw import read_records
 from .raw_checks import reject_rows_all
 
@@ -298,12 +299,9 @@ def load_csv(
     :class:`~tablegate.operators.load.LoadRefused` and writes nothing when any
     record has a cause; the tolerant load keeps the valid records.
     """
-    from ..sources.csv_files import csv_records, read_csv_files
-
     database = _db(spark, database, f"load_csv_{contract.name}")
-    files = read_csv_files(spark, path, contract.name)
-    records, headers = csv_records(files, contract)
-    bad = headers.filter(F.col("status") != "ok").select("file_id", "status", "column_name")
+    records, headers = csv_records(spark, path, contract)
+    bad = headers.filter(F.col("status") != "ok").select("file", "status", "column_name")
     n_bad = bad.count()
     if n_bad or not headers.count():
         sample = [tuple(r) for r in bad.limit(3).collect()]
