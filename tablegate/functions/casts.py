@@ -26,10 +26,10 @@ UUID_PATTERN = rf"\A(?:{_HEX32}|\{{{_HEX32}\}})\z"
 
 # A decimal number: optional sign, digits with at most one point, optional exponent,
 # with optional surrounding spaces.
-NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-EXPONENT_PATTERN = r"[eE]([+-]?)0*([0-9]*)\z"
-# No declared type keeps a digit this far from the decimal point.
-FAR_DIGITS = 50
+_DIGITS = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+NUMBER_PATTERN = rf"\A *[+-]?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})? *\z"
+# Exponents of five digits or more leave no digit that a declared type holds: the number is zero or too large.
+VANISHING_PATTERN = rf"\A *[+-]?(?:{_DIGITS}[eE]-|(?:0+(?:\.0*)?|\.0+)[eE][+-]?)[0-9]+ *\z"
 
 # Wall-clock date with optional time: yyyy-MM-dd[( |T)HH:mm[:ss[.f{1,6}]]], nothing around it.
 TIMESTAMP_PATTERN = (
@@ -40,11 +40,6 @@ TIMESTAMP_PATTERN = (
 # An integer literal as a numeric column detour sees it: optional sign and ASCII digits.
 INTEGER_LITERAL_PATTERN = r"\A[+-]?[0-9]+\z"
 
-INTEGER_RANGES = {
-    "smallint": (-32768, 32767),
-    "int": (-2147483648, 2147483647),
-}
-
 SPARK_TYPES = {
     "uuid": T.StringType(),
     "varchar": T.StringType(),
@@ -78,26 +73,16 @@ def cast_varchar(c: Column, n: int) -> Column:
 def exact_number(c: Column, decimal_type: str) -> Column:
     """The exact decimal value of a number text, rounded half away from zero, or NULL on overflow.
 
-    An exponent that outweighs all digits of the text decides the value alone, so
+    Each text is cast once, and only if its exponent has at most four digits, so
     that no text makes the exact arithmetic expand without bound.
     """
-    text = F.trim(c)
-    value, zero = text.try_cast(decimal_type), F.lit(0).cast(decimal_type)
-    exponent = F.regexp_extract(text, EXPONENT_PATTERN, 2)
-    far = (F.length(exponent) > 9) | F.coalesce(exponent.try_cast("bigint") > F.length(text) + FAR_DIGITS, F.lit(False))
-    return F.when(
-        c.rlike(NUMBER_PATTERN),
-        F.when(~text.rlike("[eE]"), value)
-        .when(text.rlike(r"\A[+-]?[0.]+[eE]") | (far & (F.regexp_extract(text, EXPONENT_PATTERN, 1) == "-")), zero)
-        .when(~far, value),
-    )
+    zero = F.lit(0).cast(decimal_type)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(decimal_type)).when(c.rlike(VANISHING_PATTERN), zero)
 
 
 def cast_integer(c: Column, type_name: str) -> Column:
     """Integer of the declared type (``smallint`` or ``int``); fractions round half away from zero."""
-    low, high = INTEGER_RANGES[type_name]
-    whole = exact_number(c, "decimal(38,0)")
-    return F.when(whole.between(low, high), whole.cast(SPARK_TYPES[type_name]))
+    return exact_number(c, "decimal(38,0)").try_cast(SPARK_TYPES[type_name])
 
 
 def cast_decimal(c: Column, precision: int, scale: int) -> Column:

@@ -291,10 +291,11 @@ def load_csv(
     *,
     database: str | None = None,
     strict: bool = True,
+    skip_unfit: bool = False,
 ) -> LoadResult:
     """Load CSV files at ``path`` into the contract's table (recreated), all or nothing or tolerantly.
 
-    Any file whose header does not fit refuses the load.  A record with more
+    Any file whose header does not fit refuses the load, or is left out with ``skip_unfit``.  A record with more
     fields than its header is a ``malformed`` reject.  The strict load raises
     :class:`~tablegate.operators.load.LoadRefused` and writes nothing when any
     record has a cause; the tolerant load keeps the valid records.
@@ -302,7 +303,7 @@ def load_csv(
     database = _db(spark, database, f"load_csv_{contract.name}")
     records, headers = csv_records(spark, path, contract)
     bad = headers.filter(F.col("status") != "ok").select("file", "status", "column_name")
-    n_bad = bad.count()
+    n_bad = 0 if skip_unfit else bad.count()
     if n_bad or not headers.count():
         sample = [tuple(r) for r in bad.limit(3).collect()]
         raise HeaderRefused(f"{contract.name}: header check failed for {n_bad} file(s), e.g. {sample}")
