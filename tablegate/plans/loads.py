@@ -24,11 +24,12 @@ from ..contracts import Contract
 from ..operators import refresh
 from ..operators.load import LoadRefused, LoadResult, load_strict, load_tolerant
 from ..operators.profile import infer_column_types
+from ..operators.validate import validate
 from ..session import fresh_database, qualified
 from ..sinks import jdbc as jdbc_sink
 from ..sinks import tables as sink
 from ..sources.csv_files import csv_records
-from ..sources.raw import read_records
+from ..sources.raw import FILE_ORDER, read_records
 from .raw_checks import reject_rows_all
 
 # Arrival instant that splits the raw extracts into a base batch and a newer batch:
@@ -284,6 +285,17 @@ class HeaderRefused(RuntimeError):
     """A CSV file's header does not fit the contract; nothing was loaded."""
 
 
+def _fitting_records(spark: SparkSession, path: str, contract: Contract, skip_unfit: bool) -> DataFrame:
+    """Records of the CSV files at ``path``; raises :class:`HeaderRefused` for unfitting headers, unless they are skipped."""
+    records, headers = csv_records(spark, path, contract)
+    if not skip_unfit:
+        checked = headers.agg(F.count("*").alias("files"), F.count_if(F.col("status") != "ok").alias("bad")).first()
+        if checked.bad or not checked.files:
+            sample = [tuple(r) for r in headers.filter("status <> 'ok'").select("file", "status", "column_name").limit(3).collect()]
+            raise HeaderRefused(f"{contract.name}: header check failed for {checked.bad} file(s), e.g. {sample}")
+    return records
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -292,6 +304,7 @@ def load_csv(
     database: str | None = None,
     strict: bool = True,
     skip_unfit: bool = False,
+    reject_table: str = "rejects",
 ) -> LoadResult:
     """Load CSV files at ``path`` into the contract's table (recreated), all or nothing or tolerantly.
 
@@ -301,14 +314,27 @@ def load_csv(
     record has a cause; the tolerant load keeps the valid records.
     """
     database = _db(spark, database, f"load_csv_{contract.name}")
-    records, headers = csv_records(spark, path, contract)
-    bad = headers.filter(F.col("status") != "ok").select("file", "status", "column_name")
-    n_bad = 0 if skip_unfit else bad.count()
-    if n_bad or not headers.count():
-        sample = [tuple(r) for r in bad.limit(3).collect()]
-        raise HeaderRefused(f"{contract.name}: header check failed for {n_bad} file(s), e.g. {sample}")
+    records = _fitting_records(spark, path, contract, skip_unfit)
     malformed = F.col("n_fields") > F.size("header")
     if strict:
         return load_strict(spark, records, contract, database=database, mode="replace", check_stored=False,
                            malformed=malformed)
-    return load_tolerant(spark, records, contract, database=database, malformed=malformed)
+    return load_tolerant(spark, records, contract, database=database, malformed=malformed, reject_table=reject_table)
+
+
+def load_csv_by_record(spark: SparkSession, path: str, contract: Contract, *, database: str | None = None) -> DataFrame:
+    """Load CSV files of any size tolerantly, and tell for each record what became of it.
+
+    The outcome is kept as table ``<table>_records``: ``src_file``, ``record_no`` (from
+    0 in the file), the cause of a reject, and the typed values, NULL for
+    rejects.  The contract's table is replaced with the accepted rows from it.
+    """
+    database = _db(spark, database, f"load_csv_{contract.name}")
+    records = _fitting_records(spark, path, contract, False)
+    outcome = validate(records, contract, FILE_ORDER, malformed=F.col("n_fields") > F.size("header"))
+    values = [F.when(F.col("error_kind").isNull(), F.col(c)).alias(c) for c in contract.columns]
+    outcome = outcome.select("src_file", F.col("src_row").alias("record_no"), "error_kind", "rule", "column_name", *values)
+    sink.replace(spark, outcome, f"{contract.name}_records", database=database)
+    kept = _table(spark, database, f"{contract.name}_records")
+    sink.replace_declared(spark, kept.filter("error_kind is null"), contract, database=database)
+    return kept
