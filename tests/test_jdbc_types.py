@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.commerce import REGISTRY
+from tablegate.commerce import CONTRACTS, REGISTRY
 from tablegate.functions.casts import spark_type
 from tablegate.operators.refresh import full_refresh_jdbc
 from tablegate.operators.validate import accepted, validate
-from tablegate.sinks.jdbc import declared_sql_types
+from tablegate.sinks.jdbc import declared_sql_types, replace_jdbc
 
 from .compare import spark_rows
 
@@ -58,3 +59,19 @@ def test_every_optional_column_may_be_null(spark):
         got = spark.read.jdbc(url, contract.name).toDF(*contract.columns)
         got = got.select(*[got[f.name].cast(spark_type(f)).alias(f.name) for f in contract.fields])
         assert spark_rows(got) == expected, contract.name
+
+
+def test_a_write_that_dies_leaves_the_old_content(spark):
+    contract = CONTRACTS["product_category_name_translation"]
+    url = f"jdbc:derby:memory:replaced_{uuid.uuid4().hex[:8]};create=true"
+    old = spark.createDataFrame([("a", "b"), ("c", "d")], contract.columns)
+    replace_jdbc(old, url, contract.name, contract)
+    new = spark.range(200).coalesce(1).select(F.col("id").cast("string").alias(contract.columns[0]), F.when(
+        F.col("id") == 150, F.raise_error(F.lit("stopped for the test"))).otherwise(F.lit("x")).alias(contract.columns[1]))
+    with pytest.raises(Exception, match="stopped for the test"):
+        replace_jdbc(new, url, contract.name, contract, properties={"isolationLevel": "NONE"}, batch_size=10)
+    assert spark_rows(spark.read.jdbc(url, contract.name)) == spark_rows(old)
+    with pytest.raises(Exception):
+        spark.read.jdbc(url, f"{contract.name}__incoming")
+    replace_jdbc(new.filter("id <> 150"), url, contract.name, contract)
+    assert spark.read.jdbc(url, contract.name).count() == 199
