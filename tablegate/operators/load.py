@@ -7,7 +7,7 @@ share one computation; the counts are one small aggregate over it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -178,9 +178,11 @@ def load_strict(
     mode: str = "append",
     check_stored: bool = True,
     malformed: Column | None = None,
+    write: Callable[[DataFrame], None] | None = None,
 ) -> LoadResult:
     """Write all records or none: any record with a cause refuses the whole load.
 
+    ``write`` takes the accepted rows if they don't go to the table itself.
     With ``check_stored`` a key already present in the target is a unique cause
     too.  The target is left unchanged when the load is refused, and
     :class:`LoadRefused` is raised with the rejected count.
@@ -201,7 +203,9 @@ def load_strict(
             result.written = False
             raise LoadRefused(table, result.rejected_total, result)
         acc = accepted(outcome, contract)
-        if mode == "replace":
+        if write:
+            write(acc)
+        elif mode == "replace":
             sink.replace_declared(spark, acc, contract, database=database, table=table)
         else:
             sink.append(acc, contract, database=database, table=table)

@@ -8,6 +8,7 @@ read back from the catalog or the database.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -305,20 +306,22 @@ def load_csv(
     strict: bool = True,
     skip_unfit: bool = False,
     reject_table: str = "rejects",
+    write: Callable[[DataFrame], None] | None = None,
 ) -> LoadResult:
     """Load CSV files at ``path`` into the contract's table (recreated), all or nothing or tolerantly.
 
     Any file whose header does not fit refuses the load, or is left out with ``skip_unfit``.  A record with more
     fields than its header is a ``malformed`` reject.  The strict load raises
     :class:`~tablegate.operators.load.LoadRefused` and writes nothing when any
-    record has a cause; the tolerant load keeps the valid records.
+    record has a cause; the tolerant load keeps the valid records.  ``write``
+    takes the rows of a strict load elsewhere than to the table.
     """
     database = _db(spark, database, f"load_csv_{contract.name}")
     records = _fitting_records(spark, path, contract, skip_unfit)
     malformed = F.col("n_fields") > F.size("header")
     if strict:
         return load_strict(spark, records, contract, database=database, mode="replace", check_stored=False,
-                           malformed=malformed)
+                           malformed=malformed, write=write)
     return load_tolerant(spark, records, contract, database=database, malformed=malformed, reject_table=reject_table)
 
 
