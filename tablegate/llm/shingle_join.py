@@ -7,6 +7,11 @@ partition; that partition is cut again, and every choice of enough parts gives
 one signature.  Sets above the threshold therefore always share a signature, and
 no link is missed.
 
+Parts with few n-grams, or none, are alike in many unrelated sets.  So the domain is
+cut into some more parts than needed, which makes similar sets share several
+signatures, and each set leaves out as many of its own as it can: those of its
+smallest parts.  As all sets leave out by the same order, one is always left in common.
+
 Sets that share a signature are first compared with the smallest set of their
 bucket only, which links most of a large group of near copies without forming
 its pairs.  After that only sets that are still in different components are
@@ -41,6 +46,8 @@ SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
 LARGE_SET, LARGE_SKETCH = 800, 8192
 # Each first-level partition is cut into PARTS, of which ALLOWED may differ.
 PARTS, ALLOWED = 2, 1
+# Signatures that similar sets share beyond the one they need: this many, and one more for every so many differences.
+SPARE, SPARE_EVERY = 2, 10
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                  0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -76,16 +83,17 @@ def _bands(percent: int) -> list[int]:
 
 
 @lru_cache(maxsize=4096)
-def _layout(band: int, percent: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Edges of the band's parts in the hash domain and a salt for each; None if only equal sets can link."""
+def _layout(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int] | None:
+    """Edges of the band's parts in the hash domain, a salt for each, and the number of signatures to keep; None if only equal sets can link."""
     starts = _bands(percent)
     sizes = starts[band] - 1 + starts[band + 1] - 1
     differ = sizes * (100 - percent) // (100 + percent)
     if not differ:
         return None
-    count = (differ // (ALLOWED + 1) + 1) * PARTS
+    count = ((differ + SPARE + differ // SPARE_EVERY) // (ALLOWED + 1) + 1) * PARTS
     edges = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
-    return edges, _mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40))
+    # Each n-gram that differs changes one signature, so similar sets share all but ``differ``.
+    return edges, _mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40)), differ + 1
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -95,11 +103,13 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     found = []
     for band in (own, own + 1):
         if len(grams) and (layout := _layout(band, percent)):
-            edges, salt = layout
+            edges, salt, kept = layout
             at = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
-            parts = _mix(sums[at[1:]] - sums[at[:-1]] + salt).reshape(-1, PARTS)
-            for chosen in combinations(range(PARTS), PARTS - ALLOWED):
-                found.append(_mix(parts[:, list(chosen)].sum(axis=1, dtype=np.uint64)))
+            parts, sizes = _mix(sums[at[1:]] - sums[at[:-1]] + salt).reshape(-1, PARTS), np.diff(at).reshape(-1, PARTS)
+            chosen = [list(c) for c in combinations(range(PARTS), PARTS - ALLOWED)]
+            values = np.concatenate([_mix(parts[:, c].sum(axis=1, dtype=np.uint64)) for c in chosen])
+            covered = np.concatenate([sizes[:, c].sum(axis=1) for c in chosen])
+            found.append(values[np.lexsort((values, -covered))[:kept]])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
