@@ -66,6 +66,27 @@ def drawn(docs: DataFrame, n: int, key: str, text: str, numbers: DataFrame | Non
     return rows.dropDuplicates(["_draw"]).drop("_draw")
 
 
+def may_be_in(number: Column, table: DataFrame, bits: int = 1 << 23) -> Column:
+    """Whether ``number`` may be one of those in the only column of ``table``; true for all that are.
+
+    It drops rows before a join moves them.  Every task gets ``bits`` marks, whatever
+    the size of the table, so the more numbers it has, the fewer rows are dropped.
+    """
+    at = table.toDF("at").select((F.pmod("at", F.lit(bits)) + 1).alias("at"))
+    found = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("marks"))
+    marks = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in found.collect():
+        marks[row.bucket - 1] = np.frombuffer(row.marks, np.uint8)
+    shared = table.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        x = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[x >> 3] >> (x & 7)) & 1 == 1)
+
+    return marked(F.pmod(number, F.lit(bits)))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body's lambdas use it."""
     return F.transform(F.array(value), body)[0]

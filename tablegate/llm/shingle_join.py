@@ -207,9 +207,11 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         F.min("id").alias("id"), F.count("*").alias("rows"), *[F.any_value(c).alias(c) for c in ("size", *SKETCH)]))
 
     members = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = stored(members.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                    .filter("pivot <> last").drop("last"), "shared_signatures")
-    buckets = stored(members.join(shared, "signature").filter("node <> pivot").distinct(), "signature_buckets")
+    # Most signatures occur once.  Counting them moves half as many bytes as finding their sets, which only the others need.
+    repeated = stored(members.groupBy("signature").agg(F.count("*").alias("n")).filter("n > 1").select("signature"), "repeated_signatures")
+    members = stored(members.join(repeated, "signature").distinct(), "repeated_members")
+    shared = members.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot <> last").drop("last")
+    buckets = stored(members.join(shared, "signature").filter("node <> pivot"), "signature_buckets")
 
     described = first.select("node", "size", *SKETCH)
     pairs = (buckets.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()

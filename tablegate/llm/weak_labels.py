@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablegate.llm.common import draw_number, drawn, read_table, stored
+from tablegate.llm.common import draw_number, drawn, may_be_in, read_table, stored
 
 # Words that insult a person.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -154,7 +154,23 @@ def vote_pattern(text: Column | str, abusive: Broadcast) -> Column:
     return cast(text)
 
 
-def learn_abusive_words(docs: DataFrame, labels: DataFrame | None, key: str = "doc_id", text: str = "text", rows_at_once: int = 1000) -> AbusiveWords:
+def _judged_copies(docs: DataFrame, key: str, text: str, labels: DataFrame) -> DataFrame:
+    """Text and verdict (``said``) of the documents judged abusive or harmless, of copies with the same verdict one.
+
+    They are chosen by ids and text hashes alone, so that other texts need not move.  A row that
+    is repeated with its id and text can't be told from its copies: each has its ``part`` of the row.
+    """
+    numbers = docs.filter(F.col(text) != "").select(F.col(key).alias("_id"), F.xxhash64(text).alias("copy"))
+    said = _verdicts(labels).select("_id", F.substring("judged", 2, 1).alias("said")).filter("said <> '0'")
+    chosen = numbers.groupBy("_id", "copy").agg(F.count("*").alias("rows")).join(said, "_id")
+    chosen = chosen.groupBy("copy", "said").agg(F.min(F.struct("_id", "rows")).alias("first")).select("copy", "said", "first.*")
+    chosen = stored(chosen, "judged_copies")
+    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    rows = rows.filter(may_be_in(F.xxhash64("_id", "copy"), chosen.select(F.xxhash64("_id", "copy"))))
+    return rows.join(chosen, ["_id", "copy"]).select("text", "said", (1 / F.col("rows")).alias("part"))
+
+
+def learn_abusive_words(docs: DataFrame, labels: DataFrame | None, key: str = "doc_id", text: str = "text", terms_at_once: int = 400_000) -> AbusiveWords:
     """Words and word starts found almost only in texts that annotators judged abusive, too often for chance.
 
     Copies of a text count once.  Chance is judged by the number of words
@@ -162,22 +178,29 @@ def learn_abusive_words(docs: DataFrame, labels: DataFrame | None, key: str = "d
     """
     if labels is None:
         return AbusiveWords({})
-    judged = _judged(docs, key, text, labels).select("text", F.substring("judged", 2, 1).alias("said")).filter("said <> '0' and text <> ''")
-    judged = judged.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "said"]).select("text", "said")
+    judged = _judged_copies(docs, key, text, labels)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, dict[str, float]] = {"-": {}, "+": {}}
+
+        def counts() -> pa.RecordBatch:
+            terms = list(seen["-"] | seen["+"])
+            return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *[pa.array([seen[s].get(x, 0.0) for x in terms], pa.float64()) for s in "-+"]], ["term", "bad", "good"])
+
         for batch in batches:
-            for at in range(0, batch.num_rows, rows_at_once):
-                part = batch.slice(at, rows_at_once)
-                seen: dict[str, Counter[str]] = {"-": Counter(), "+": Counter()}
-                for t, said in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    words = {w.strip(PUNCTUATION) for w in t.encode("utf-8", "replace").lower().split()}
-                    # The empty word counts the texts.
-                    seen[said].update({"", *(x for w in words for x in _terms(w))})
-                terms = list(seen["-"] | seen["+"])
-                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *[pa.array([seen[s][x] for x in terms], pa.int64()) for s in "-+"]], ["term", "bad", "good"])
-
-    counted = judged.mapInArrow(count, "term string, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+            for t, said, part in zip(*batch.columns, strict=True):
+                words = {w.strip(PUNCTUATION) for w in t.as_py().encode("utf-8", "replace").lower().split()}
+                found, share = seen[said.as_py()], part.as_py()
+                # The empty word counts the texts.
+                for x in {"", *(x for w in words for x in _terms(w))}:
+                    found[x] = found.get(x, 0.0) + share
+                if len(seen["-"]) + len(seen["+"]) > terms_at_once:
+                    yield counts()
+                    seen = {"-": {}, "+": {}}
+        yield counts()
+
+    counted = judged.mapInArrow(count, "term string, bad double, good double").groupBy("term").agg(
+        *[F.round(F.sum(c)).cast("long").alias(c) for c in ("bad", "good")])
     counted = stored(counted, "judged_words")
     texts = counted.filter("term = ''").first()
     if texts is None or not texts.bad or not texts.good:
@@ -241,14 +264,18 @@ def _train(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, bucket
     return weights.astype(np.float32), float(bias)
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """Annotators' votes (``judged``, two characters: poor, abusive) for every document id that has any."""
+    vote = [F.when(F.col(c) == bad, "-").when(F.col(c) == 1 - bad, "+").otherwise("0") for c, bad in (("quality", 0), ("toxic", 1))]
+    said = labels.select(F.col("doc_id").alias("_id"), F.concat(*vote).alias("judged")).filter("_id is not null")
+    return said.groupBy("_id").agg(F.min("judged").alias("judged"))
+
+
 def _judged(docs: DataFrame, key: str, text: str, labels: DataFrame | None) -> DataFrame:
     """Text and annotators' votes (two characters) of every document; 00 where nobody judged it."""
     if labels is None:
         return docs.select(F.col(text).alias("text"), F.lit("00").alias("judged"))
-    vote = [F.when(F.col(c) == bad, "-").when(F.col(c) == 1 - bad, "+").otherwise("0") for c, bad in (("quality", 0), ("toxic", 1))]
-    said = labels.select(F.col("doc_id").alias("_id"), F.concat(*vote).alias("judged")).filter("_id is not null")
-    said = said.groupBy("_id").agg(F.min("judged").alias("judged"))
-    return (docs.select(F.col(key).alias("_id"), F.col(text).alias("text")).join(said, "_id", "left")
+    return (docs.select(F.col(key).alias("_id"), F.col(text).alias("text")).join(_verdicts(labels), "_id", "left")
             .select("text", F.coalesce("judged", F.lit("00")).alias("judged")))
 
 
