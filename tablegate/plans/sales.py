@@ -1,4 +1,4 @@
-"""Reports over the loaded tables: one row per order, and monthly sales per category.
+"""Reports over the loaded tables: one row per order, monthly sales per category, and how far lines were shipped.
 
 Lines, payments and reviews are added up per order before they are joined, so that
 they never multiply each other, and each is shuffled once, by order.
@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..commerce import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS_BY_SEQUENCE, ORDER_REVIEWS, ORDERS, PRODUCTS
+from ..commerce import (CATEGORY_TRANSLATION, CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDER_PAYMENTS_BY_SEQUENCE, ORDER_REVIEWS, ORDERS,
+                        PRODUCTS, SELLERS)
 from ..contracts import Contract
 from ..operators.refresh import full_refresh_tolerant
 from ..session import fresh_database, qualified
 from ..sources.raw import read_records
 
 MONEY = "decimal(18,2)"
+EARTH_RADIUS_KM = 6371
 
 
 def _loaded(spark: SparkSession, source_dir: str, contracts: Sequence[Contract]) -> list[DataFrame]:
@@ -61,6 +63,42 @@ def category_sales(items: DataFrame, orders: DataFrame, products: DataFrame, tra
         "lines", "orders", "items_value", "freight_value")
 
 
+def _prefix(column: str) -> Column:
+    """A zip prefix without leading zeros, which some extracts have lost."""
+    return F.ltrim(F.col(column).cast("string"), F.lit("0"))
+
+
+def prefix_places(geolocation: DataFrame) -> DataFrame:
+    """Mean latitude and longitude of every zip ``prefix``, from its rows with possible coordinates."""
+    lat, lng = (F.col(f"geolocation_{c}").cast("double") for c in ("lat", "lng"))
+    return (geolocation.filter(lat.between(-90, 90) & lng.between(-180, 180)).groupBy(_prefix("geolocation_zip_code_prefix").alias("prefix"))
+            .agg(F.avg(lat).alias("lat"), F.avg(lng).alias("lng")))
+
+
+def _distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the places in the struct columns ``a`` and ``b``."""
+    lat, other = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
+    across = F.radians(F.col(f"{a}.lng") - F.col(f"{b}.lng"))
+    chord = F.sin((lat - other) / 2) ** 2 + F.cos(lat) * F.cos(other) * F.sin(across / 2) ** 2
+    # Rounding may take the chord of opposite places beyond 1; least() alone would turn a missing place into 1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+
+
+def shipping(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """One row per order line: distance from seller to customer, freight, and calendar days from purchase to delivery."""
+    places = prefix_places(geolocation).select("prefix", F.struct("lat", "lng").alias("place"))
+
+    def placed(people: DataFrame, who: str) -> DataFrame:
+        found = people.select(f"{who}_id", _prefix(f"{who}_zip_code_prefix").alias("prefix")).join(places, "prefix", "left")
+        return found.select(f"{who}_id", F.col("place").alias(f"{who}_place"))
+
+    days = F.datediff("order_delivered_customer_date", "order_purchase_timestamp")
+    bought = orders.select("order_id", "customer_id", days.alias("delivery_days")).join(placed(customers, "customer"), "customer_id", "left")
+    lines = items.select("order_id", "order_item_id", "seller_id", "freight_value")
+    lines = lines.join(bought, "order_id", "left").join(placed(sellers, "seller"), "seller_id", "left")
+    return lines.select("order_id", "order_item_id", _distance_km("seller_place", "customer_place").alias("distance_km"), "freight_value", "delivery_days")
+
+
 def order_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every loaded order of the raw extracts with its customer, lines, payments and reviews."""
     return order_facts(*_loaded(spark, source_dir, (ORDERS, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS_BY_SEQUENCE, ORDER_REVIEWS)))
@@ -69,3 +107,8 @@ def order_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales of every product category of the raw extracts."""
     return category_sales(*_loaded(spark, source_dir, (ORDER_ITEMS, ORDERS, PRODUCTS, CATEGORY_TRANSLATION)))
+
+
+def shipping_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loaded order line of the raw extracts with the distance it was shipped."""
+    return shipping(*_loaded(spark, source_dir, (ORDER_ITEMS, ORDERS, CUSTOMERS, SELLERS, GEOLOCATION)))

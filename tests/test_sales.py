@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -50,3 +51,35 @@ def test_reports(spark, data_root, scale):
     got = {(r.product_category_name, r.month): tuple(r)[2:] for r in sales.category_report(spark, source).collect()}
     assert got == {key: (sorted({t.product_category_name_english for t in english.get(key[0], ())}), len(rows), len({r.order_id for r in rows}),
                          sum((r.price for r in rows), ZERO), sum((r.freight_value for r in rows), ZERO)) for key, rows in groups.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shipping(spark, data_root, scale):
+    source = str(data_root / scale)
+    orders, customers, sellers = ({r[key]: r for r in load(spark, source).collect()} for load, key in (
+        (loads.load_orders, "order_id"), (loads.load_customers, "customer_id"), (loads.load_sellers, "seller_id")))
+    found = defaultdict(list)
+    for r in loads.load_geolocation(spark, source).collect():
+        lat, lng = r.geolocation_lat, r.geolocation_lng
+        if lat is not None and lng is not None and abs(lat) <= 90 and abs(lng) <= 180:
+            found[str(r.geolocation_zip_code_prefix).zfill(5)].append((float(lat), float(lng)))
+
+    def place(row, column):
+        points = found.get(str(row[column]).zfill(5)) if row else None
+        if not points:
+            return None
+        lat, lng = (math.radians(math.fsum(p[k] for p in points) / len(points)) for k in (0, 1))
+        return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
+
+    got = {(r.order_id, r.order_item_id): r for r in sales.shipping_report(spark, source).collect()}
+    items = loads.load_order_items(spark, source).collect()
+    assert len(got) == len(items)
+    for r in items:
+        line, order = got[r.order_id, r.order_item_id], orders.get(r.order_id)
+        ends = place(sellers.get(r.seller_id), "seller_zip_code_prefix"), place(order and customers.get(order.customer_id), "customer_zip_code_prefix")
+        # Twice the angle whose sine is half the straight line between both places.
+        expected = 2 * 6371 * math.asin(min(1.0, math.dist(*ends) / 2)) if all(ends) else None
+        assert line.distance_km == (expected if expected is None else pytest.approx(expected, abs=1e-4))
+        times = (order.order_purchase_timestamp, order.order_delivered_customer_date) if order else (None, None)
+        assert line.delivery_days == ((times[1].date() - times[0].date()).days if all(times) else None)
+        assert line.freight_value == r.freight_value
