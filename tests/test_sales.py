@@ -83,3 +83,17 @@ def test_shipping(spark, data_root, scale):
         times = (order.order_purchase_timestamp, order.order_delivered_customer_date) if order else (None, None)
         assert line.delivery_days == ((times[1].date() - times[0].date()).days if all(times) else None)
         assert line.freight_value == r.freight_value
+
+
+def test_distances_of_known_places(spark):
+    # Made-up shops and buyers: a quarter of the equator apart, opposite each other, at one place, and without coordinates.
+    places = spark.createDataFrame([("01037", 0.0, 10.0), ("1037", 0.0, -10.0), ("20000", 0.0, 90.0), ("30000", 0.0, 180.0), ("30000", 95.0, 0.0), ("40000", None, 1.0)],
+                                   "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double")
+    customers = spark.createDataFrame([("a", "20000"), ("b", "30000"), ("c", "1037"), ("d", "40000")], "customer_id string, customer_zip_code_prefix string")
+    sellers = spark.createDataFrame([("s", "01037")], "seller_id string, seller_zip_code_prefix string")
+    orders = spark.createDataFrame([(c, c, dt.datetime(2020, 1, 1, 23), dt.datetime(2020, 1, 3, 1)) for c in "abcd"],
+                                   "order_id string, customer_id string, order_purchase_timestamp timestamp, order_delivered_customer_date timestamp")
+    items = spark.createDataFrame([(o, 1, "s", 1.0) for o in "abcde"], "order_id string, order_item_id int, seller_id string, freight_value double")
+    got = {r.order_id: (r.distance_km, r.delivery_days) for r in sales.shipping(items, orders, customers, sellers, places).collect()}
+    half = math.pi * 6371
+    assert got == {"a": (pytest.approx(half / 2), 2), "b": (pytest.approx(half), 2), "c": (pytest.approx(0), 2), "d": (None, 2), "e": (None, None)}
