@@ -69,3 +69,11 @@ def test_rule_views_read_only_needed_columns(spark, medium):
     df = raw_checks.check_range(spark, medium)
     scans = [line for line in _plan(df).splitlines() if "FileScan" in line or "Scan parquet" in line]
     assert scans and all("review_comment_message" not in line for line in scans)
+
+
+def test_key_lookup_reads_the_records_that_the_load_reads(spark, medium):
+    """No filter reaches one of the two scans only, so both sides of the key lookup can share one shuffle."""
+    plan = table_outcome(spark, medium, CONTRACTS["orders"])._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "Relation [" in line]
+    assert len(scans) == 2
+    assert not [plan[i - 1] for i in scans if "Filter" in plan[i - 1]]
