@@ -7,8 +7,10 @@ import re
 import pytest
 
 from tablegate.commerce import CONTRACTS
+from tablegate.operators.ingest import ensure_targets, ingest_files, ingest_files_strict
 from tablegate.plans import landing, profiles, raw_checks
 from tablegate.plans.common import table_outcome
+from tablegate.session import fresh_database
 
 JOBS = {
     "null_normalize": raw_checks.null_normalize,
@@ -77,3 +79,18 @@ def test_key_lookup_reads_the_records_that_the_load_reads(spark, medium):
     scans = [i for i, line in enumerate(plan) if "Relation [" in line]
     assert len(scans) == 2
     assert not [plan[i - 1] for i in scans if "Filter" in plan[i - 1]]
+
+
+def test_landing_ingest_reads_the_outcomes_of_all_targets_in_one_scan(spark, small):
+    database = fresh_database(spark, "one_scan")
+    ensure_targets(spark, database)
+    found = []
+    result = ingest_files(spark, landing.read_landing(spark, small), database=database, write_rejects=found.append)
+    assert found and all("Union" not in df._jdf.queryExecution().analyzed().toString() for df in (*found, result))
+
+
+def test_strict_landing_ingest_reads_the_outcomes_of_all_targets_in_one_scan(spark, small):
+    database = fresh_database(spark, "one_strict_scan")
+    ensure_targets(spark, database)
+    result = ingest_files_strict(spark, landing.read_landing(spark, small), database=database)
+    assert "Union" not in result._jdf.queryExecution().analyzed().toString()
