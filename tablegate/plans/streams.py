@@ -10,11 +10,13 @@ losses.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..commerce import CONTRACTS, REGISTRY
+from ..contracts import Contract
 from ..session import fresh_database, scratch_path
 from ..streaming.batches import checkpoint_for
 from ..streaming.dedup import drop_redelivered, write_once
@@ -62,11 +64,15 @@ def stream_load_orders(spark: SparkSession, source_dir: str, database: str | Non
 def stream_reject_monitor(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Rejected records per table, arrival hour (UTC) and error kind over streams of all nine extracts."""
     database = database or fresh_database(spark, "stream_reject_monitor")
-    rejects = []
-    for contract in REGISTRY:
+
+    def monitored(contract: Contract) -> DataFrame:
         loader = RecordStreamLoader(spark, contract, database)
         loader.run(stream_source(spark, source_dir, contract.source), checkpoint_for(spark, f"monitor_{contract.name}"))
-        rejects.append(loader.rejects.all())
+        return loader.rejects.all()
+
+    # The streams don't depend on each other; one fills the cores that another leaves idle.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rejects = list(pool.map(monitored, REGISTRY))
     all_rejects = rejects[0]
     for r in rejects[1:]:
         all_rejects = all_rejects.unionByName(r)

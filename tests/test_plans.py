@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import threading
 
 import pytest
 
 from tablegate.commerce import CONTRACTS
 from tablegate.operators.ingest import ensure_targets, ingest_files, ingest_files_strict
-from tablegate.plans import landing, profiles, raw_checks
+from tablegate.plans import landing, profiles, raw_checks, streams
 from tablegate.plans.common import table_outcome
 from tablegate.session import fresh_database
 
@@ -94,3 +95,9 @@ def test_strict_landing_ingest_reads_the_outcomes_of_all_targets_in_one_scan(spa
     ensure_targets(spark, database)
     result = ingest_files_strict(spark, landing.read_landing(spark, small), database=database)
     assert "Union" not in result._jdf.queryExecution().analyzed().toString()
+
+
+def test_reject_monitor_runs_streams_side_by_side(spark, small, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+    monkeypatch.setattr(streams.RecordStreamLoader, "run", lambda *_: together.wait())
+    assert streams.stream_reject_monitor(spark, small).count() == 0
