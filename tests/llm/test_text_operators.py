@@ -18,7 +18,7 @@ from tablegate.llm import (attention, fingerprints, language_model, packing, per
                            shingle_join, tagger, weak_labels)
 from tablegate.llm.common import drawn
 from tablegate.llm.sentencepiece_model import UNIGRAM, parse_model
-from tablegate.llm.tokens import tokenizer_file
+from tablegate.llm.tokens import tokenizer_file, wordwise_tokenizer
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +130,15 @@ def test_rare_pairs_count_when_a_word_goes_on(docs, monkeypatch):
     assert np.array_equal(language_model.fit(docs, words, tokenizer_file()).turn, every)
 
 
+def test_language_model_learns_from_texts_to_their_end(spark):
+    tokenizer = wordwise_tokenizer(tokenizer_file())
+    for tail, follower in (("u v " * 500, " v"), ("u " * 500 + "v " * 500, " u")):
+        docs = spark.createDataFrame([(1, "x y " * 6000 + tail)], "doc_id long, text string")
+        model = language_model.fit(docs, language_model.count_words(docs), tokenizer_file())
+        before, expected = (model.classes[np.frombuffer(tokenizer.ids(w), "<u4")[0]] for w in (" u", follower))
+        assert model.weights["prior"][before].argmax() == expected
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, 5, 40)
