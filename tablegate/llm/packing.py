@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tablegate.llm.common import checkpointed, read_table
+from tablegate.llm.common import checkpointed, read_table, text_slices
 from tablegate.llm.tokens import tokenizer_file, wordwise_tokenizer
 
 SEQUENCE_LENGTH = 1024
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = wordwise_tokenizer(path)
         last = np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for batch in text_slices(batches, 1, 1 << 22):
             rows = []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = tokenizer.ids(value.as_py() or "") + last
