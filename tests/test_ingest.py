@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from tablegate.commerce import CONTRACTS
+from tablegate.commerce import CONTRACTS, SELLERS
+from tablegate.operators.ingest import validate_landing
 from tablegate.plans import landing
 
 from . import rules_by_row as ref
@@ -98,3 +99,14 @@ def test_strict_ingest_matches_simulation(spark, data_root, scale):
     got = spark_rows(landing.ingest_landing_files_strict(spark, source))
     want = simulate(spark, source, strict=True)
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_first_records_of_keys_do_not_pass_through_the_driver(spark):
+    schema = ("file_id long, record_no long, received_at timestamp, target_table string, header array<string>, "
+              "values array<string>, fields map<string,string>, n_fields int")
+    # Sellers made up for the test.
+    records = [(1, k, None, "sellers", SELLERS.columns, [f"{k:032x}", "01001", "sao paulo", "SP"], {}, 4) for k in range(2000)]
+    outcome = validate_landing(spark.createDataFrame(records, schema), SELLERS)
+    assert {r.error_kind for r in outcome.collect()} == {None}
+    plan = outcome._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
