@@ -82,6 +82,20 @@ def test_key_lookup_reads_the_records_that_the_load_reads(spark, medium):
     assert not [plan[i - 1] for i in scans if "Filter" in plan[i - 1]]
 
 
+def test_load_shuffles_the_full_records_once(spark, medium):
+    """Distributed by position for removing copies, they stay in place for the key lookup; keys and first records are narrow."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = _plan(table_outcome(spark, medium, CONTRACTS["orders"]))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(re.findall("- Exchange ", plan)) == 3, plan
+
+
 def test_landing_ingest_reads_the_outcomes_of_all_targets_in_one_scan(spark, small):
     database = fresh_database(spark, "one_scan")
     ensure_targets(spark, database)
