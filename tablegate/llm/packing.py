@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=False)], names)
+        tokenizer.forget_words()
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -261,3 +262,16 @@ def test_abusive_words_of_any_language_are_learned(spark):
     # Copies of one text teach nothing.
     copies = spark.createDataFrame([*good, *((1000 + k, abuse(7)) for k in range(40))], "doc_id long, text string")
     assert not weak_labels.learn_abusive_words(copies, labels).terms
+
+
+def test_workers_hold_no_cached_words_after_tokenizing(spark):
+    path = tokenizer_file()
+
+    def cached(batches):
+        for batch in batches:
+            words = wordwise_tokenizer(path)._words
+            yield pa.RecordBatch.from_arrays([pa.array([len(words) + len(words.older)] * batch.num_rows, pa.int64())], ["n"])
+
+    docs = spark.range(0, 400, 1, 16).selectExpr("id as doc_id", "concat('some word', id, ' and other', id) as text")
+    assert packing.token_pieces(docs, path).agg({"length": "sum"}).first()[0] > 400
+    assert spark.range(0, 64, 1, 64).mapInArrow(cached, "n long").agg({"n": "max"}).first()[0] == 0
