@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import zlib
@@ -275,3 +276,27 @@ def test_workers_hold_no_cached_words_after_tokenizing(spark):
     docs = spark.range(0, 400, 1, 16).selectExpr("id as doc_id", "concat('some word', id, ' and other', id) as text")
     assert packing.token_pieces(docs, path).agg({"length": "sum"}).first()[0] > 400
     assert spark.range(0, 64, 1, 64).mapInArrow(cached, "n long").agg({"n": "max"}).first()[0] == 0
+
+
+def test_parts_of_words_get_the_ids_of_the_whole_text():
+    path = tokenizer_file()
+    tokenizer, library = wordwise_tokenizer(path), Tokenizer.from_file(path)
+    tokenizer.forget_words()
+    # Made-up texts: symbols, contractions, line breaks, digits and special tokens next to letters.
+    parts = ("end", "s", "t", "é", "'", "'ll", "-", ".", "%%%", "_", "\n", "\n\n", "\t", " ", "  ", "12", "²", "<|endoftext|>", "\u0301")
+    for a, b, c in itertools.product(parts, repeat=3):
+        text = f"of {a}{b}{c} end{a}{b}{c}end"
+        assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    tokenizer.forget_words()
+
+
+def test_lines_and_symbols_do_not_need_the_whole_tokenizer_for_every_word():
+    words = wordwise_tokenizer(tokenizer_file())._words
+    words.clear()
+    encode, calls = words.encode, []
+    words.encode = lambda text: calls.append(text) or encode(text)
+    try:
+        wordwise_tokenizer(tokenizer_file()).ids("".join(f" {a}x%%% {a}y.\n{b}z" for a in "abcdefgh" for b in "abcdefgh"))
+    finally:
+        words.encode = encode
+    assert set(calls) == {"%%%", ".\n"}
